@@ -12,3 +12,11 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside tasks (Arrow batch readers and writers)
+# are shipped with the task, so executors need only PySpark, pandas and pyarrow.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -55,7 +55,8 @@ def _info_rows(infos, root_fs_path: str, scheme_prefix: str) -> list[tuple]:
         if info.type != pafs.FileType.File:
             continue
         rel = info.path[len(root):] if info.path.startswith(root + "/") else "/" + info.path.lstrip("/")
-        mtime = pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC") if info.mtime_ns is not None else pd.NaT
+        mtime = (pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC").to_pydatetime()
+                 if info.mtime_ns is not None else None)
         rows.append((rel, scheme_prefix + info.path, int(info.size), mtime))
     return rows
 
