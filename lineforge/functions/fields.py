@@ -48,3 +48,16 @@ def split_fields(col) -> Column:
     """The first two fields as a struct ``(f0, f1)``."""
     f0, f1 = first_two_fields(col)
     return F.struct(f0.alias("f0"), f1.alias("f1"))
+
+
+def leading_fields(col) -> tuple[Column, Column]:
+    """The first two tab-separated pieces, without dropping trailing empty ones.
+
+    Cheaper than :func:`first_two_fields` (no scan from the end of long lines) and
+    equivalent wherever an empty field is rejected anyway, as in number parsing:
+    the pieces differ only when the second field would be empty or missing.
+    """
+    c = as_column(col)
+    f0 = F.substring_index(c, TAB, 1)
+    f1 = F.when(F.instr(c, TAB) > 0, F.substring_index(F.substring_index(c, TAB, 2), TAB, -1))
+    return f0, f1

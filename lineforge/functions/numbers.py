@@ -47,9 +47,18 @@ def ascii_digits(col) -> Column:
 
 
 def try_parse_long(col) -> Column:
-    """Parse a decimal string to BIGINT; NULL when the string is not a valid 64-bit number."""
-    normalized = ascii_digits(col)
-    return F.when(normalized.rlike(ASCII_LONG_PATTERN), normalized.try_cast("bigint"))
+    """Parse a decimal string to BIGINT; NULL when the string is not a valid 64-bit number.
+
+    Fast path: a string that casts to a number whose canonical text is the string
+    itself (no sign, no leading zero) is valid as is.  Everything else (``+7``,
+    ``007``, ``-0``, non-ASCII digits, junk) takes the full check.
+    """
+    c = as_column(col)
+    direct = c.try_cast("bigint")
+    canonical = direct.isNotNull() & (direct.cast("string") == c)
+    normalized = ascii_digits(c)
+    checked = F.when(normalized.rlike(ASCII_LONG_PATTERN), normalized.try_cast("bigint"))
+    return F.when(canonical, direct).otherwise(checked)
 
 
 def is_long(col) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineforge.functions.fields import first_two_fields
+from lineforge.functions.fields import leading_fields
 from lineforge.functions.numbers import try_parse_long
 
 VALID = "_valid"
@@ -26,7 +26,7 @@ VALID = "_valid"
 
 def pair_columns(line: Column) -> tuple[Column, Column, Column]:
     """(k, v, valid) for a line column; k and v are NULL on invalid lines."""
-    f0, f1 = first_two_fields(line)
+    f0, f1 = leading_fields(line)
     k = try_parse_long(f0)
     v = try_parse_long(f1)
     valid = k.isNotNull() & v.isNotNull()
@@ -49,18 +49,29 @@ def with_pair_columns(df: DataFrame, line: str = "line") -> DataFrame:
     return df.select("*", k.alias("k"), v.alias("v"), valid.alias(VALID))
 
 
+def _rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    # A filter above a projection is pushed below it with the projected expressions
+    # copied in, which would parse every line twice.  A generator is not rewritten
+    # that way: the projection parses once and ``inline`` emits 0 or 1 rows.
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def split_pairs(df: DataFrame, line: str = "line", keep: tuple[str, ...] = (),
                 invalid_keep: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
     """Return ``(valid, invalid)``: parsed pairs and the rejected lines.
 
     ``keep`` lists extra columns carried into the valid output; the invalid output
-    carries ``invalid_keep`` (by default ``keep``) plus the line itself.
+    carries ``invalid_keep`` (by default ``keep``) plus the line itself.  Each line
+    is parsed once per output.
     """
-    tagged = with_pair_columns(df, line)
-    valid = tagged.where(F.col(VALID)).select(*keep, "k", "v")
     invalid_cols = keep if invalid_keep is None else invalid_keep
-    invalid = tagged.where(~F.col(VALID)).select(*invalid_cols, line)
-    return valid, invalid
+    carried = list(dict.fromkeys([*keep, *invalid_cols, line]))
+    k, v, valid = pair_columns(F.col(line))
+    parsed = df.select(*carried, F.struct(k.alias("k"), v.alias("v"), valid.alias("ok")).alias("_p"))
+    good = _rows_where(parsed, F.col("_p.ok"),
+                       [*[F.col(c) for c in keep], F.col("_p.k").alias("k"), F.col("_p.v").alias("v")])
+    bad = _rows_where(parsed, ~F.col("_p.ok"), [*[F.col(c) for c in invalid_cols], F.col(line)])
+    return good, bad
 
 
 def valid_pairs(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
