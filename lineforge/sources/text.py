@@ -5,11 +5,11 @@ removed, so LF and CRLF files both give the bare line text, and a CR inside a li
 is kept.  Files are decompressed by name suffix (``.gz``, ``.bz2``, ...) and files
 whose names start with ``_`` or ``.`` are skipped, as Spark's file sources do.
 
-Byte offsets (:func:`read_lines_with_offsets`) are rebuilt without reading any file
-twice in one task: each input split's lines are numbered in scan order, their
-UTF-8 sizes (plus the LF) are summed within the split, and each split's start is
-the total size of the earlier splits of its file.  The window that sums within a
-split is bounded by the split size, so one huge file does not become one task.
+Byte offsets (:func:`read_lines_with_offsets`) are rebuilt without shuffling any
+line: each task walks its input splits in order and keeps running byte counts
+(UTF-8 size plus the LF), and each split's start is the total size of the
+earlier splits of its file.  Only one row per split travels, so one huge file
+is still read by many tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 LINE_SEP = "\n"
 
 
-def _strip_cr(value: Column) -> Column:
+def strip_cr(value: Column) -> Column:
+    """The line without a CR left over from a CRLF terminator."""
     return F.when(value.endswith("\r"), value.substr(F.lit(1), F.length(value) - 1)).otherwise(value)
 
 
@@ -40,7 +41,7 @@ def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_lines(spark: SparkSession, path: str | list[str], with_path: bool = False) -> DataFrame:
     """One row per line: ``line`` (and ``path``, the decoded URI of its file, when asked)."""
     raw = scan_text(spark, path)
-    line = _strip_cr(F.col("value")).alias("line")
+    line = strip_cr(F.col("value")).alias("line")
     if with_path:
         return raw.select(decoded_file_path().alias("path"), line)
     return raw.select(line)
@@ -60,36 +61,135 @@ def scan_with_split_order(spark: SparkSession, path: str | list[str]) -> DataFra
     )
 
 
-def add_byte_offsets(scanned: DataFrame, keep: list[Column]) -> DataFrame:
-    """Add ``offset`` (byte position of each line in its file) to an ordered scan.
+SPLIT_KEYS = ["_h1", "_h2", "split_start"]
+_WALK_SCHEMA = ("_kind INT, _h1 BIGINT, _h2 INT, split_start BIGINT, _bytes BIGINT, "
+                "path STRING, line STRING")
+_LINE, _SPLIT = 0, 1
 
-    ``scanned`` must come from :func:`scan_with_split_order`; ``keep`` are the
-    columns to carry through (computed from ``value`` and ``path``).  Only these
-    narrow columns cross the shuffle.
+
+def _walk_splits(emit_all: bool):
+    """Per task: running byte offsets within each input split, in scan order.
+
+    Emits one row per selected line (``_kind`` 0, ``_bytes`` = offset inside its
+    split) and one row per finished split (``_kind`` 1, ``_bytes`` = its total).
+    """
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        open_key, open_bytes = None, 0
+        for batch in batches:
+            size = len(batch)
+            if size == 0:
+                continue
+            h1 = batch["_h1"].to_numpy()
+            h2 = batch["_h2"].to_numpy()
+            st = batch["split_start"].to_numpy()
+            nb = batch["_nbytes"].to_numpy().astype("int64")
+            new = np.empty(size, dtype=bool)
+            new[0] = open_key is None or (h1[0], h2[0], st[0]) != open_key
+            new[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1]) | (st[1:] != st[:-1])
+            inclusive = np.cumsum(nb)
+            exclusive = inclusive - nb
+            first = np.maximum.accumulate(np.where(new, np.arange(size), 0))
+            carry = np.where((first == 0) & (not new[0]), open_bytes, 0)
+            within = exclusive - exclusive[first] + carry
+            ends = np.flatnonzero(new[1:])  # a split ends at each index before a new one
+            frames = []
+            if new[0] and open_key is not None:
+                frames.append(pd.DataFrame({"_kind": [_SPLIT], "_h1": [open_key[0]], "_h2": [open_key[1]],
+                                            "split_start": [open_key[2]], "_bytes": [open_bytes],
+                                            "path": [None], "line": [None]}))
+            if len(ends):
+                totals = within[ends] + nb[ends]
+                frames.append(pd.DataFrame({"_kind": _SPLIT, "_h1": h1[ends], "_h2": h2[ends],
+                                            "split_start": st[ends], "_bytes": totals,
+                                            "path": None, "line": None}))
+            chosen = np.ones(size, dtype=bool) if emit_all else batch["line"].notna().to_numpy()
+            if chosen.any():
+                frames.append(pd.DataFrame({"_kind": _LINE, "_h1": h1[chosen], "_h2": h2[chosen],
+                                            "split_start": st[chosen], "_bytes": within[chosen],
+                                            "path": batch["path"].to_numpy()[chosen],
+                                            "line": batch["line"].to_numpy()[chosen]}))
+            open_key = (h1[-1], h2[-1], st[-1])
+            open_bytes = int(within[-1] + nb[-1])
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+        if open_key is not None:
+            yield pd.DataFrame({"_kind": [_SPLIT], "_h1": [open_key[0]], "_h2": [open_key[1]],
+                                "split_start": [open_key[2]], "_bytes": [open_bytes],
+                                "path": [None], "line": [None]})
+
+    return run
+
+
+def _split_keys(path: Column) -> list[Column]:
+    # Two independent hashes of the file path identify a file in the offset
+    # computation, so the (long) path string is not carried for every line.
+    return [F.xxhash64(path).alias("_h1"), F.hash(path).alias("_h2")]
+
+
+def _split_starts(splits: DataFrame) -> DataFrame:
+    """Byte position of each split's first line: the total size of the file's earlier splits."""
+    earlier = Window.partitionBy("_h1", "_h2").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.select(*SPLIT_KEYS, F.coalesce(F.sum("_bytes").over(earlier), F.lit(0)).alias("_start"))
+
+
+def offsets_of_selected_lines(spark: SparkSession, path: str | list[str], selected: Column,
+                              line: Column) -> DataFrame:
+    """``(path, offset, line)`` of the lines for which ``selected`` holds (a small subset).
+
+    One pass over the input with no shuffle of the lines: each task walks its input
+    splits in order and keeps running byte counts (Arrow batches, vectorised in
+    numpy).  Its small output (selected lines plus one row per split) is
+    checkpointed, then split start positions are summed per file and joined on.
     """
-    nbytes = (F.octet_length("value") + 1).cast("bigint")
-    in_split = Window.partitionBy("path", "split_start").orderBy("seq")
-    narrow = scanned.select("path", "split_start", "seq", nbytes.alias("_nbytes"), *keep)
-    staged = narrow.select(
-        "*",
-        F.coalesce(F.sum("_nbytes").over(in_split.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_within"),
-        F.sum("_nbytes").over(Window.partitionBy("path", "split_start")).alias("_split_bytes"),
+    from lineforge.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    raw = scan_text(spark, path)
+    file_path = decoded_file_path()
+    narrow = raw.select(
+        *_split_keys(file_path),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        (F.octet_length("value") + 1).cast("bigint").alias("_nbytes"),
+        F.when(selected, file_path).alias("path"),
+        F.when(selected, line).alias("line"),
     )
-    splits = staged.select("path", "split_start", "_split_bytes").dropDuplicates(["path", "split_start"])
-    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    starts = splits.select("path", "split_start",
-                           F.coalesce(F.sum("_split_bytes").over(earlier), F.lit(0)).alias("_split_offset"))
-    joined = staged.join(starts, ["path", "split_start"])
-    return joined.select("*", (F.col("_split_offset") + F.col("_within")).alias("offset")).drop(
-        "_nbytes", "_within", "_split_bytes", "_split_offset")
+    walked = narrow.mapInPandas(_walk_splits(emit_all=False), _WALK_SCHEMA).checkpoint(eager=True)
+    starts = _split_starts(walked.where(F.col("_kind") == _SPLIT))
+    lines = walked.where(F.col("_kind") == _LINE)
+    return (lines.join(F.broadcast(starts), SPLIT_KEYS)
+            .select("path", (F.col("_start") + F.col("_bytes")).alias("offset"), "line"))
+
+
+def line_offsets(scanned: DataFrame, line: Column) -> DataFrame:
+    """``(path, offset, line)`` for every row of a text scan.
+
+    ``scanned`` must be rows straight from a text scan with columns ``path``
+    (decoded file URI), ``split_start`` and ``value``, in scan order.  Each task
+    walks its splits in order (no shuffle of the lines); the split totals come
+    from a partial aggregation of a second scan; the resulting table of split
+    starts has one row per input split, a size the driver already holds in its
+    list of splits, so it is broadcast.
+    """
+    keys = _split_keys(F.col("path"))
+    nbytes = (F.octet_length("value") + 1).cast("bigint").alias("_nbytes")
+    narrow = scanned.select(*keys, "split_start", nbytes, "path", line.alias("line"))
+    walked = narrow.mapInPandas(_walk_splits(emit_all=True), _WALK_SCHEMA).where(F.col("_kind") == _LINE)
+    totals = (scanned.select(*keys, "split_start", nbytes)
+              .groupBy(*SPLIT_KEYS).agg(F.sum("_nbytes").alias("_bytes")))
+    starts = _split_starts(totals)
+    return (walked.join(F.broadcast(starts), SPLIT_KEYS)
+            .select("path", (F.col("_start") + F.col("_bytes")).alias("offset"), "line"))
 
 
 def read_lines_with_offsets(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line: ``path`` (decoded file URI), ``offset`` (byte position) and ``line``."""
-    scanned = scan_with_split_order(spark, path)
-    out = add_byte_offsets(scanned, [_strip_cr(F.col("value")).alias("line")])
-    return out.select("path", "offset", "line")
+    scanned = scan_text(spark, path).select(
+        decoded_file_path().alias("path"), F.col("_metadata.file_block_start").alias("split_start"), "value")
+    return line_offsets(scanned, strip_cr(F.col("value")))
 
 
 def strip_root(path_col: Column, root_uri: str) -> Column:

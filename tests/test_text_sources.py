@@ -43,3 +43,30 @@ def test_compressed_files_are_read_by_suffix(spark, tmp, make_file):
     make_file(tmp, "c/z.txt.gz", gzip.compress(b"1\t2\r\n3\t4\r\n"))
     make_file(tmp, "c/plain.txt", b"5\t6\n")
     assert sorted(r.line for r in read_lines(spark, f"{tmp}/c").collect()) == ["1\t2", "3\t4", "5\t6"]
+
+
+def test_offsets_of_selected_lines_across_splits_and_batches(spark, tmp, make_file):
+    from pyspark.sql import functions as F
+
+    from lineforge.sources.text import offsets_of_selected_lines, strip_cr
+
+    lines = [("ü" * (i % 5)) + (f"bad{i}" if i % 97 == 0 else f"{i}\tok") for i in range(4000)]
+    data = "".join(line + ("\r\n" if i % 3 else "\n") for i, line in enumerate(lines)).encode()
+    make_file(tmp, "f1.txt", data)
+    make_file(tmp, "sub/f2.txt", b"x\nbad-a\ny\nbad-b")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        line = strip_cr(F.col("value"))
+        rows = offsets_of_selected_lines(spark, tmp, line.contains("bad"), line).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected, pos = [], 0
+    for i, text in enumerate(lines):
+        if "bad" in text:
+            expected.append(("f1.txt", pos, text))
+        pos += len(text.encode()) + (2 if i % 3 else 1)
+    expected += [("f2.txt", 2, "bad-a"), ("f2.txt", 10, "bad-b")]
+    got = sorted((r.path.rsplit("/", 1)[1], r.offset, r.line) for r in rows)
+    assert got == sorted(expected)
