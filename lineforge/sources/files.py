@@ -4,8 +4,9 @@ Spark's ``binaryFile`` source skips empty files and every name starting with ``_
 or ``.`` (even when the path is given explicitly).  Ingest and export must keep
 those files, so this module lists and reads files itself, still as Spark jobs:
 
-* listing: the driver lists only the top level of the root; every subfolder is
-  listed recursively inside tasks, so deep trees are listed in parallel;
+* listing: the driver lists the first folder levels until there are enough
+  folders to spread; each remaining subtree is listed recursively inside a task,
+  so deep and wide trees are listed in parallel;
 * reading: files are spread over tasks by size and each task reads its files and
   returns Arrow batches of ``content``, capped at a batch byte budget.
 
@@ -29,6 +30,8 @@ FILES_SCHEMA = "path STRING, modified TIMESTAMP, length BIGINT, content BINARY"
 # Target bytes of file content per read task and per Arrow batch.
 BYTES_PER_TASK = 128 * 1024 * 1024
 BYTES_PER_BATCH = 32 * 1024 * 1024
+# Folder levels the driver may list itself before handing subtrees to tasks.
+MAX_DRIVER_LEVELS = 3
 
 
 def filesystem(uri: str):
@@ -86,19 +89,30 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (recursively), hidden and empty ones included.
 
     Columns: ``path`` (relative to root, starting with ``/``), ``location`` (full
-    path to open), ``length`` and ``modified``.
+    path to open), ``length`` and ``modified``.  The driver lists folder levels
+    breadth first only until there are enough folders to keep every core busy
+    (or a few levels deep); the subtrees below are listed by Spark tasks.
     """
     from pyarrow import fs as pafs
 
     fs, root_fs_path = filesystem(root)
     prefix = _scheme_prefix(root, root_fs_path)
-    top = fs.get_file_info(pafs.FileSelector(root_fs_path, recursive=False))
-    top_files = _info_rows(top, root_fs_path, prefix)
-    folders = [info.path for info in top if info.type == pafs.FileType.Directory]
-    listed = spark.createDataFrame(top_files, LISTING_SCHEMA)
-    if folders:
-        folder_df = spark.createDataFrame([(f,) for f in folders], "folder STRING")
-        folder_df = folder_df.repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism)))
+    target = max(1, spark.sparkContext.defaultParallelism)
+    driver_files: list[tuple] = []
+    frontier = [root_fs_path]
+    for _ in range(MAX_DRIVER_LEVELS):
+        if not frontier or len(frontier) >= target:
+            break
+        next_frontier = []
+        for folder in frontier:
+            infos = fs.get_file_info(pafs.FileSelector(folder, recursive=False))
+            driver_files.extend(_info_rows(infos, root_fs_path, prefix))
+            next_frontier.extend(info.path for info in infos if info.type == pafs.FileType.Directory)
+        frontier = next_frontier
+    listed = spark.createDataFrame(driver_files, LISTING_SCHEMA)
+    if frontier:
+        folder_df = spark.createDataFrame([(f,) for f in frontier], "folder STRING")
+        folder_df = folder_df.repartition(max(1, min(len(frontier), target)))
         listed = listed.unionByName(
             folder_df.mapInPandas(_list_subtrees(root, root_fs_path, prefix), LISTING_SCHEMA))
     return listed
