@@ -26,8 +26,13 @@ def strip_cr(value: Column) -> Column:
 
 
 def decoded_file_path() -> Column:
-    """The scanned file's URI with percent escapes decoded (``+`` is kept as a plus)."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    """The scanned file's URI with percent escapes decoded (``+`` is kept as a plus).
+
+    Most paths hold no escape, so the decoder only runs on those that do.
+    """
+    raw = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
+    return F.when(F.instr(raw, "%") > 0, decoded).otherwise(raw)
 
 
 def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the table jobs in :mod:`lineforge.jobs` return.
+"""SQL (DuckDB dialect) stating what the table jobs in :mod:`lineforge.jobs` return.
 
 Each constant is a complete query over the tables registered as views under their
 own names; tests run it in DuckDB and compare with the Spark job's rows.
@@ -83,8 +83,8 @@ FILE_DIGESTS_SQL = """
     SELECT path, CAST(octet_length(content) AS BIGINT) AS n_bytes, md5(content) AS md5 FROM src_files"""
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference SQL of the table jobs, by job name."""
+def expected_sql() -> dict[str, str]:
+    """The expected-result SQL of the table jobs, by job name."""
     return {
         "greet_job": CALL_GREETINGS_SQL,
         "greet": NAME_GREETINGS_SQL,

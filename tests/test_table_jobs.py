@@ -1,4 +1,4 @@
-"""The table jobs against their reference SQL, run in DuckDB over the same sf0.001 tables."""
+"""The table jobs against their expected-result SQL, run in DuckDB over the same sf0.001 tables."""
 
 import collections
 import math
@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from lineforge import jobs
-from lineforge.sql import reference_sql
+from lineforge.sql import expected_sql
 
 TABLES = ["pair_lines", "src_files", "warehouse_t1", "greet_calls"]
 
@@ -37,12 +37,12 @@ def duck(data_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, duck, data_dir, name):
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_job_matches_expected_sql(spark, duck, data_dir, name):
     df = getattr(jobs, name)(spark, data_dir)
     cols = df.columns
     got = collections.Counter(tuple(normalize(r[c]) for c in cols) for r in df.collect())
-    expected = duck.execute(reference_sql()[name]).fetchdf()
+    expected = duck.execute(expected_sql()[name]).fetchdf()
     want = collections.Counter(tuple(normalize(v) for v in row)
                                for row in expected[cols].itertuples(index=False, name=None))
     assert got == want
