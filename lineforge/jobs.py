@@ -32,14 +32,27 @@ from lineforge.plans.greetings import answer_calls
 from lineforge.plans.transfer import export_files, file_digests
 from lineforge.sinks.text import write_lines, write_pairs
 from lineforge.sources.files import read_files
+from lineforge.sources.paths import check_disjoint
 from lineforge.session import work_dir
 
 BUCKETS = 4
 RANGE_FILES = 8
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def output_dir(spark: SparkSession, data_dir: str, purpose: str, *inputs: str) -> str:
+    """A fresh output folder, checked not to overlap the input tables it is written from."""
+    target = work_dir(spark, purpose)
+    for name in inputs:
+        check_disjoint(spark, table_path(data_dir, name), target)
+    return target
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +113,14 @@ def _read_pairs_back(spark: SparkSession, path: str) -> DataFrame:
 
 def range_partitioned_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pairs sorted into 8 similar-sized text files whose name order is key order."""
-    target = work_dir(spark, "range-sort")
+    target = output_dir(spark, data_dir, "range-sort", "pair_lines")
     write_pairs(range_sort(_pairs(spark, data_dir), RANGE_FILES, tie=F.col("line_id")), target)
     return _read_pairs_back(spark, target)
 
 
 def tsv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pairs written as key TAB value lines, read back as ``line``."""
-    target = work_dir(spark, "tsv")
+    target = output_dir(spark, data_dir, "tsv", "pair_lines")
     write_pairs(_pairs(spark, data_dir), target)
     return spark.read.option("lineSep", "\n").text(target).withColumnRenamed("value", "line")
 
@@ -120,7 +133,7 @@ def call_lines(calls: DataFrame) -> DataFrame:
 
 def overwrite_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pairs to a path, then the call log to the same path; read back what remains."""
-    target = work_dir(spark, "overwrite")
+    target = output_dir(spark, data_dir, "overwrite", "pair_lines", "greet_calls")
     write_pairs(_pairs(spark, data_dir), target)
     write_lines(call_lines(table(spark, data_dir, "greet_calls")), target)
     return spark.read.option("lineSep", "\n").text(target).withColumnRenamed("value", "line")
@@ -128,6 +141,6 @@ def overwrite_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every ``src_files`` row as a file at its path; read the files back as digests."""
-    target = work_dir(spark, "export")
+    target = output_dir(spark, data_dir, "export", "src_files")
     export_files(table(spark, data_dir, "src_files"), target)
     return file_digests(read_files(spark, target))

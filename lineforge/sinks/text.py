@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.sources.paths import check_not_reading
+
 
 def pair_line(k: Column, v: Column) -> Column:
     """``k<TAB>v`` for two integer columns; raises when either is NULL."""
@@ -19,8 +21,16 @@ def pair_line(k: Column, v: Column) -> Column:
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
-    """Write one string column as plain text, one line per row, replacing ``path``."""
-    df.select(column).write.mode("overwrite").option("lineSep", "\n").text(path)
+    """Write one string column as plain text, one line per row, replacing ``path``.
+
+    Each task writes exactly one file, so file-name order is partition order.
+    Writing over a location that holds any of the DataFrame's own input files is
+    refused, since overwrite deletes the location before reading it.
+    """
+    check_not_reading(df.sparkSession, df, path)
+    (df.select(column).write.mode("overwrite")
+     .option("lineSep", "\n").option("maxRecordsPerFile", 0)
+     .text(path))
 
 
 def write_pairs(df: DataFrame, path: str, k: str = "k", v: str = "v") -> None:

@@ -119,3 +119,22 @@ def test_range_layout_with_fixed_file_count_and_positions(spark, tmp, make_file)
     keys = [int(r.line.split("\t")[0]) for r in rows]
     assert keys == sorted(keys)
     assert sorted({r.file_index for r in rows}) == [0, 1, 2, 3]
+
+
+def test_bucketed_layout_writes_a_file_for_an_empty_bucket(spark, tmp, make_file):
+    make_file(tmp, "in/a.tsv", b"0\t1\n4\t2\n2\t3\n")
+    sort_job(spark, f"{tmp}/in", f"{tmp}/out", layout="bucketed", num_files=4)
+    files = data_files(f"{tmp}/out")
+    assert len(files) == 4
+    contents = [open(f"{tmp}/out/{f}").read() for f in files]
+    assert contents == ["0\t1\n4\t2\n", "", "2\t3\n", ""]
+
+
+def test_sink_refuses_to_overwrite_its_own_input(spark, tmp, make_file):
+    from lineforge.sinks.text import write_lines
+
+    make_file(tmp, "data/a.txt", b"x\n")
+    df = spark.read.text(f"{tmp}/data").withColumnRenamed("value", "line")
+    with pytest.raises(ValueError):
+        write_lines(df, f"{tmp}/data")
+    assert open(f"{tmp}/data/a.txt", "rb").read() == b"x\n"
