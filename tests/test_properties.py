@@ -24,3 +24,57 @@ def test_each_key_lands_in_one_bucket(spark, data):
     rows = partition_sort(df, 3).collect()
     assert sorted((r.k, r.v) for r in rows) == sorted(data)
     assert all(r.bucket == (r.k & 0x7FFFFFFF) % 3 for r in rows)
+
+
+def java_like_long(text: str):
+    """Brute-force model of a strict 64-bit decimal parser (BMP decimal digits count by value)."""
+    import unicodedata
+
+    if not text:
+        return None
+    sign, body = (text[0], text[1:]) if text[0] in "+-" else ("", text)
+    if not body:
+        return None
+    digits = []
+    for ch in body:
+        if ord(ch) > 0xFFFF or unicodedata.category(ch) != "Nd":
+            return None
+        digits.append(str(unicodedata.decimal(ch)))
+    value = int("".join(digits)) * (-1 if sign == "-" else 1)
+    return value if -(2 ** 63) <= value < 2 ** 63 else None
+
+
+def java_like_pair(line: str):
+    parts = line.split("\t")
+    if len(parts) > 1:
+        while parts and parts[-1] == "":
+            parts.pop()
+    if len(parts) < 2:
+        return None
+    k, v = java_like_long(parts[0]), java_like_long(parts[1])
+    return None if k is None or v is None else (k, v)
+
+
+alphabet = st.sampled_from(["0", "1", "7", "9", "-", "+", " ", "\t", "\t", "\r", ".", "a", "٣", "１", "𝟙", "e"])
+number_text = st.integers(min_value=-(2 ** 64), max_value=2 ** 64).map(str)
+line_text = st.one_of(
+    st.lists(alphabet, max_size=12).map("".join),
+    st.tuples(number_text, number_text, st.sampled_from(["", "\t", "\tx", "\t\t"])).map(lambda t: f"{t[0]}\t{t[1]}{t[2]}"),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(line_text, min_size=1, max_size=40))
+def test_pair_parsing_matches_brute_force_model(spark, lines):
+    from lineforge.operators.pairs import split_pairs
+
+    df = spark.createDataFrame(list(enumerate(lines)), "id int, line string")
+    valid, invalid = split_pairs(df, keep=("id",))
+    got_valid = {r.id: (r.k, r.v) for r in valid.collect()}
+    got_invalid = {r.id for r in invalid.collect()}
+    for i, line in enumerate(lines):
+        expected = java_like_pair(line)
+        if expected is None:
+            assert i in got_invalid and i not in got_valid, line
+        else:
+            assert got_valid.get(i) == expected, line
