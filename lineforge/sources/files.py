@@ -145,9 +145,28 @@ def spread_by_size(spark: SparkSession, listing: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under ``root``: ``path`` (relative), ``modified``, ``length``, ``content``."""
+    """One row per file under ``root``: ``path`` (relative), ``modified``, ``length``, ``content``.
+
+    Ordinary files are read by Spark's ``binaryFile`` source, inside the JVM.  The
+    files it skips (empty ones and names starting with ``_`` or ``.``) are found
+    by an anti-join of the full listing against its paths and read in tasks.
+    """
     from lineforge.session import ensure_checkpoint_dir
+    from lineforge.sources.paths import qualify
 
     ensure_checkpoint_dir(spark)
-    spread = spread_by_size(spark, list_files(spark, root))
-    return spread.mapInPandas(_read_contents, FILES_SCHEMA)
+    root_uri = qualify(spark, root, resolve_links=False)
+    scanned = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+               .select(_relative_to(F.col("path"), root_uri).alias("path"),
+                       F.col("modificationTime").alias("modified"), "length", "content"))
+    rest = list_files(spark, root).join(scanned.select("path"), "path", "left_anti")
+    skipped = spread_by_size(spark, rest).mapInPandas(_read_contents, FILES_SCHEMA)
+    return scanned.unionByName(skipped)
+
+
+def _relative_to(path, root_uri: str):
+    root = root_uri.rstrip("/")
+    bare = root[len("file:"):] if root.startswith("file:") else root
+    return (F.when(path.startswith(root + "/"), path.substr(len(root) + 1, 1 << 30))
+            .when(path.startswith("file://" + bare + "/"), path.substr(len("file://" + bare) + 1, 1 << 30))
+            .otherwise(path))

@@ -16,17 +16,17 @@ from pyspark.sql import SparkSession
 _GLOB_CHARS = re.compile(r"[*?\[\]{}]")
 
 
-def qualify(spark: SparkSession, path: str) -> str:
+def qualify(spark: SparkSession, path: str, resolve_links: bool = True) -> str:
     """Fully qualified form of a path (scheme and authority added, ``..`` removed).
 
-    Local paths are also resolved through symbolic links.
+    Local paths are also resolved through symbolic links unless ``resolve_links`` is false.
     """
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     qualified = jpath.getFileSystem(hadoop_conf).makeQualified(jpath).toString()
     parsed = urlparse(qualified)
-    if parsed.scheme == "file":
+    if parsed.scheme == "file" and resolve_links:
         return "file:" + os.path.realpath(parsed.path)
     return qualified.rstrip("/") or qualified
 
