@@ -21,11 +21,17 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "lineforge",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+                  conf: dict[str, str] | None = None, hive: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    ``hive`` connects the session catalog to the cluster's Hive metastore, so
+    warehouse tables such as ``default.t1`` are read by name.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if hive:
+        builder = builder.enableHiveSupport()
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
