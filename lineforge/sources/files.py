@@ -2,13 +2,14 @@
 
 Spark's ``binaryFile`` source skips empty files and every name starting with ``_``
 or ``.`` (even when the path is given explicitly).  Ingest and export must keep
-those files, so this module lists and reads files itself, still as Spark jobs:
+those files, so this module completes it, still as Spark jobs:
 
 * listing: the driver lists the first folder levels until there are enough
   folders to spread; each remaining subtree is listed recursively inside a task,
   so deep and wide trees are listed in parallel;
-* reading: files are spread over tasks by size and each task reads its files and
-  returns Arrow batches of ``content``, capped at a batch byte budget.
+* reading: ordinary files are read by ``binaryFile`` in the JVM; the files it
+  skips are found by an anti-join with the listing, spread over tasks by size,
+  and read by each task into Arrow batches capped at a byte budget.
 
 Storage access goes through ``pyarrow.fs``, which covers local and mounted
 paths, HDFS (with libhdfs) and object stores.  Paths in the output are relative
