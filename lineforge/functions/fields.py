@@ -50,14 +50,16 @@ def split_fields(col) -> Column:
     return F.struct(f0.alias("f0"), f1.alias("f1"))
 
 
-def leading_fields(col) -> tuple[Column, Column]:
-    """The first two tab-separated pieces, without dropping trailing empty ones.
+def leading_fields(col) -> tuple[Column, Column, Column]:
+    """``(f0, f1, has_two)``: the first two tab-separated pieces, trailing empty ones kept.
 
     Cheaper than :func:`first_two_fields` (no scan from the end of long lines) and
     equivalent wherever an empty field is rejected anyway, as in number parsing:
-    the pieces differ only when the second field would be empty or missing.
+    the pieces differ only when the second field would be empty or missing.  ``f1``
+    is only meaningful where ``has_two`` holds; it is left unconditional so that
+    expressions using it several times share one evaluation.
     """
     c = as_column(col)
     f0 = F.substring_index(c, TAB, 1)
-    f1 = F.when(F.instr(c, TAB) > 0, F.substring_index(F.substring_index(c, TAB, 2), TAB, -1))
-    return f0, f1
+    f1 = F.substring_index(F.substring_index(c, TAB, 2), TAB, -1)
+    return f0, f1, F.instr(c, TAB) > 0

@@ -26,11 +26,11 @@ VALID = "_valid"
 
 def pair_columns(line: Column) -> tuple[Column, Column, Column]:
     """(k, v, valid) for a line column; k and v are NULL on invalid lines."""
-    f0, f1 = leading_fields(line)
+    f0, f1, has_two = leading_fields(line)
     k = try_parse_long(f0)
     v = try_parse_long(f1)
-    valid = k.isNotNull() & v.isNotNull()
-    return k, v, valid
+    valid = has_two & k.isNotNull() & v.isNotNull()
+    return F.when(valid, k), F.when(valid, v), valid
 
 
 def parse_pairs(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
