@@ -72,3 +72,18 @@ def test_file_ingest_takes_every_file_once(spark, tmp, make_file):
 def land_rel(staged: str, watch: str, rel: str) -> None:
     os.makedirs(os.path.dirname(watch + rel), exist_ok=True)
     os.replace(staged + rel, watch + rel)
+
+
+def test_file_ingest_recovers_from_a_run_stopped_before_commit(spark, tmp, make_file):
+    watch, table = os.path.join(tmp, "watch"), os.path.join(tmp, "table")
+    make_file(watch, "/a.txt", b"alpha")
+    make_file(watch, "/b/_c.txt", b"")
+    # What a run stopped before its commit leaves behind: a run folder with a data
+    # file but no _SUCCESS marker (made up for the test).
+    spark.createDataFrame([("/a.txt", None, 5, bytearray(b"alpha"))],
+                          "path string, modified timestamp, length bigint, content binary") \
+        .write.parquet(os.path.join(table, "run=0"))
+    os.remove(os.path.join(table, "run=0", "_SUCCESS"))
+    assert ingest_new_files(spark, watch, table) == 0
+    got = sorted((r.path, r.n_bytes) for r in file_table_digests(spark, table).collect())
+    assert got == [("/a.txt", 5), ("/b/_c.txt", 0)]
