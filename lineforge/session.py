@@ -40,20 +40,25 @@ def build_session(master: str | None = None, app_name: str = "lineforge",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the shared checkpoint folder, installing it as the context's checkpoint folder.
 
-    On a cluster this setting names storage every executor can reach, and it is
-    used as is.  Only when it is unset (a local test session) is a fresh local
-    folder created and installed.
+    On a cluster ``spark.checkpoint.dir`` names storage every executor can reach,
+    and it is used as is.  Without it, a checkpoint folder already set on the
+    context is used; only when neither exists (a local test session) is a fresh
+    local folder created.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="lineforge-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(configured)
-    return configured
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    local = tempfile.mkdtemp(prefix="lineforge-ckpt-")
+    sc.setCheckpointDir(local)
+    return sc.getCheckpointDir() or local
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
