@@ -1,4 +1,7 @@
-"""Incremental ingest of files landing in a folder into a bytes table.
+"""Incremental ingest of files landing in a folder into a bytes table, as a batch poll.
+
+For a continuously running query use :mod:`lineforge.streaming.file_stream`; this
+module is the same ingest for schedulers that run one batch job per interval.
 
 Spark's streaming file source skips empty files and names starting with ``_`` or
 ``.``, and by default ignores files much older than the newest one seen.  Files

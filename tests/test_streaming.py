@@ -87,3 +87,26 @@ def test_file_ingest_recovers_from_a_run_stopped_before_commit(spark, tmp, make_
     assert ingest_new_files(spark, watch, table) == 0
     got = sorted((r.path, r.n_bytes) for r in file_table_digests(spark, table).collect())
     assert got == [("/a.txt", 5), ("/b/_c.txt", 0)]
+
+
+def test_file_stream_delivers_every_file_once(spark, tmp, make_file):
+    from lineforge.streaming.file_stream import start_file_ingest_stream
+
+    # Made-up files, including names Spark's own file source skips.
+    files = {"/_SUCCESS": b"", "/.keep": b"k", "/x/a.bin": b"\x00\xff", "/x/empty-1.txt": b"", "/y/old.txt": b"old"}
+    staged, watch, table, ckpt = (os.path.join(tmp, n) for n in ("staged", "watch", "table", "ckpt"))
+    for rel, data in files.items():
+        make_file(staged, rel, data)
+    os.utime(staged + "/y/old.txt", (0, 0))
+    os.makedirs(watch)
+    order = sorted(files)
+    for rel in order[:2]:
+        land_rel(staged, watch, rel)
+    start_file_ingest_stream(spark, watch, table, ckpt).awaitTermination()
+    for rel in order[2:]:
+        land_rel(staged, watch, rel)
+    start_file_ingest_stream(spark, watch, table, ckpt).awaitTermination()
+    start_file_ingest_stream(spark, watch, table, ckpt).awaitTermination()
+    rows = spark.read.parquet(table).collect()
+    got = sorted((r.path, r.length, hashlib.md5(bytes(r.content)).hexdigest()) for r in rows)
+    assert got == sorted((p, len(d), hashlib.md5(d).hexdigest()) for p, d in files.items())
