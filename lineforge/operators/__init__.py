@@ -1 +1,27 @@
 """DataFrame operators: strict pair parsing, sort layouts and output positions."""
+
+from lineforge.operators.pairs import pair_columns, parse_pairs, split_pairs, valid_pairs
+from lineforge.operators.position import read_lines_in_name_order, with_position
+from lineforge.operators.sorting import (
+    bucket_of,
+    group_emit,
+    partition_sort,
+    range_sort,
+    single_partition_sort,
+    sort_by_key,
+)
+
+__all__ = [
+    "bucket_of",
+    "group_emit",
+    "pair_columns",
+    "parse_pairs",
+    "partition_sort",
+    "range_sort",
+    "read_lines_in_name_order",
+    "single_partition_sort",
+    "sort_by_key",
+    "split_pairs",
+    "valid_pairs",
+    "with_position",
+]
