@@ -28,17 +28,30 @@ def normalize(value):
     return value
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables_dir(request):
+    """The smallest scale, and a copy of the tables with nulls, repeated rows and repeated keys."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    folder = os.path.join(root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is missing")
+    return folder
+
+
 @pytest.fixture(scope="module")
-def duck(data_dir):
+def duck(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name)}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(expected_sql()))
-def test_job_matches_expected_sql(spark, duck, data_dir, name):
+def test_job_matches_expected_sql(spark, duck, tables_dir, name):
+    data_dir = tables_dir
     df = getattr(jobs, name)(spark, data_dir)
     cols = df.columns
     got = collections.Counter(tuple(normalize(r[c]) for c in cols) for r in df.collect())
