@@ -44,6 +44,16 @@ def first_two_fields(col) -> tuple[Column, Column]:
     return f0, f1
 
 
+def field(col, index: int) -> Column:
+    """The field at 0-based ``index``; NULL where the line has no such field."""
+    if index < 0:
+        raise ValueError("field index must be 0 or more")
+    c = as_column(col)
+    trimmed = _without_trailing_tabs(c)
+    piece = F.substring_index(F.substring_index(trimmed, TAB, index + 1), TAB, -1)
+    return F.when(field_count(c) > index, piece)
+
+
 def split_fields(col) -> Column:
     """The first two fields as a struct ``(f0, f1)``."""
     f0, f1 = first_two_fields(col)
