@@ -9,7 +9,12 @@ Byte offsets (:func:`read_lines_with_offsets`) are rebuilt without shuffling any
 line: each task walks its input splits in order and keeps running byte counts
 (UTF-8 size plus the LF), and each split's start is the total size of the
 earlier splits of its file.  Only one row per split travels, so one huge file
-is still read by many tasks.
+is still read by many tasks.  A split that holds no line start (inside a line
+longer than a split) emits nothing and needs nothing: that line's bytes are
+counted by the split that emits it.
+
+Spark's text reader drops a UTF-8 byte-order mark at the very start of a file;
+the first line then comes without it and offsets in that file are 3 bytes short.
 """
 
 from __future__ import annotations
