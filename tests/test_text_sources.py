@@ -70,3 +70,18 @@ def test_offsets_of_selected_lines_across_splits_and_batches(spark, tmp, make_fi
     expected += [("f2.txt", 2, "bad-a"), ("f2.txt", 10, "bad-b")]
     got = sorted((r.path.rsplit("/", 1)[1], r.offset, r.line) for r in rows)
     assert got == sorted(expected)
+
+
+def test_offsets_when_a_line_is_longer_than_a_split(spark, tmp, make_file):
+    lines = ["a", "x" * 10000, "b\tc", "é" * 3000, "d"]
+    make_file(tmp, "long.txt", "".join(line + "\n" for line in lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        rows = read_lines_with_offsets(spark, tmp).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected, pos = [], 0
+    for line in lines:
+        expected.append((pos, line))
+        pos += len(line.encode()) + 1
+    assert sorted((r.offset, r.line) for r in rows) == expected
