@@ -29,9 +29,9 @@ from lineforge.operators.sorting import group_emit as group_emit_of
 from lineforge.operators.sorting import partition_sort as partition_sort_of
 from lineforge.operators.sorting import range_sort, sort_by_key as sort_by_key_of
 from lineforge.plans.greetings import answer_calls
-from lineforge.plans.transfer import export_files, file_digests
+from lineforge.plans.transfer import export_files
 from lineforge.sinks.text import write_lines, write_pairs
-from lineforge.sources.files import read_files
+from lineforge.sources.files import file_fingerprints
 from lineforge.sources.paths import check_disjoint
 from lineforge.session import work_dir
 
@@ -143,4 +143,4 @@ def file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every ``src_files`` row as a file at its path; read the files back as digests."""
     target = output_dir(spark, data_dir, "export", "src_files")
     export_files(table(spark, data_dir, "src_files"), target)
-    return file_digests(read_files(spark, target))
+    return file_fingerprints(spark, target).select("path", "n_bytes", "md5")

@@ -8,8 +8,9 @@
 * :func:`verify_roundtrip`: ingest, export to a second folder and compare each
   exported file with its source.
 
-Content fingerprints (``md5``, ``sha2``) are computed by Spark's built-in
-expressions, so comparisons join small digest rows, never file contents.
+Comparisons join small digest rows, never file contents: the round-trip check
+streams each file through MD5 and SHA-256 inside tasks, and bytes tables are
+fingerprinted with Spark's built-in ``md5``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.sinks.files import copy_files, write_files
-from lineforge.sources.files import read_files
+from lineforge.sources.files import file_fingerprints, read_files
 from lineforge.sources.paths import check_disjoint
 
 
@@ -62,10 +63,8 @@ def verify_roundtrip(spark: SparkSession, source: str, table: str, export_root:
     export_files(read_ingested(spark, table), export_root)
 
     def fingerprint(root: str, prefix: str) -> DataFrame:
-        return read_files(spark, root).select(
-            "path",
-            F.length("content").cast("bigint").alias(f"{prefix}_bytes"),
-            F.sha2("content", 256).alias(f"{prefix}_sha"))
+        return file_fingerprints(spark, root).select(
+            "path", F.col("n_bytes").alias(f"{prefix}_bytes"), F.col("sha256").alias(f"{prefix}_sha"))
 
     src = fingerprint(source, "src")
     out = fingerprint(export_root, "out")

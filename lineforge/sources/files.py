@@ -135,6 +135,42 @@ def _read_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "modified", "length", "content"])
 
 
+DIGEST_SCHEMA = "path STRING, n_bytes BIGINT, md5 STRING, sha256 STRING"
+DIGEST_CHUNK = 8 * 1024 * 1024
+
+
+def _digest_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    import hashlib
+
+    for batch in batches:
+        out = []
+        for row in batch.itertuples(index=False):
+            fs, fs_path = filesystem(row.location)
+            md5, sha, size = hashlib.md5(), hashlib.sha256(), 0
+            with fs.open_input_stream(fs_path) as stream:
+                while True:
+                    chunk = stream.read(DIGEST_CHUNK)
+                    if not chunk:
+                        break
+                    md5.update(chunk)
+                    sha.update(chunk)
+                    size += len(chunk)
+            out.append((row.path, size, md5.hexdigest(), sha.hexdigest()))
+        yield pd.DataFrame(out, columns=["path", "n_bytes", "md5", "sha256"])
+
+
+def file_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, n_bytes, md5, sha256)`` of every file under ``root``, hidden and empty ones included.
+
+    Bytes are streamed through the digests inside tasks; contents never become
+    rows, so files of any size are fingerprinted.
+    """
+    from lineforge.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    return spread_by_size(spark, list_files(spark, root)).mapInPandas(_digest_files, DIGEST_SCHEMA)
+
+
 def spread_by_size(spark: SparkSession, listing: DataFrame) -> DataFrame:
     """Checkpoint a listing and spread it over enough partitions for its total size."""
     fixed = listing.checkpoint(eager=True)

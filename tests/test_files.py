@@ -95,3 +95,11 @@ def test_roundtrip_reports_every_file_identical(spark, tree, tmp):
     result = verify_roundtrip(spark, tree, os.path.join(tmp, "t"), os.path.join(tmp, "x"))
     got = sorted((r.path, r.n_bytes, r.identical) for r in result.collect())
     assert got == sorted((p, len(d), True) for p, d in FILES.items())
+
+
+def test_fingerprints_stream_every_file(spark, tree):
+    from lineforge.sources.files import file_fingerprints
+
+    got = sorted((r.path, r.n_bytes, r.md5, r.sha256) for r in file_fingerprints(spark, tree).collect())
+    assert got == sorted((p, len(d), hashlib.md5(d).hexdigest(), hashlib.sha256(d).hexdigest())
+                         for p, d in FILES.items())
