@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineforge.sources.paths import check_not_reading
+from lineforge.sources.paths import check_disjoint
 
 
 def pair_line(k: Column, v: Column) -> Column:
@@ -20,23 +20,25 @@ def pair_line(k: Column, v: Column) -> Column:
         F.raise_error(F.lit("cannot write a pair with a NULL key or value")))
 
 
-def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
+def write_lines(df: DataFrame, path: str, column: str = "line", sources: tuple[str, ...] = ()) -> None:
     """Write one string column as plain text, one line per row, replacing ``path``.
 
     Each task writes exactly one file, so file-name order is partition order.
-    Writing over a location that holds any of the DataFrame's own input files is
-    refused, since overwrite deletes the location before reading it.
+    ``sources`` are the locations the DataFrame reads; overwriting a location equal
+    to, inside or containing one of them is refused, since overwrite deletes the
+    location before the input is read.
     """
-    check_not_reading(df.sparkSession, df, path)
+    for source in sources:
+        check_disjoint(df.sparkSession, source, path)
     (df.select(column).write.mode("overwrite")
      .option("lineSep", "\n").option("maxRecordsPerFile", 0)
      .text(path))
 
 
-def write_pairs(df: DataFrame, path: str, k: str = "k", v: str = "v") -> None:
+def write_pairs(df: DataFrame, path: str, k: str = "k", v: str = "v", sources: tuple[str, ...] = ()) -> None:
     """Write ``(k, v)`` rows as key TAB value text lines, replacing ``path``.
 
     Row order inside each task is kept, so a sorted DataFrame gives sorted parts
     whose file-name order is the global order.
     """
-    write_lines(df.select(pair_line(F.col(k), F.col(v)).alias("line")), path)
+    write_lines(df.select(pair_line(F.col(k), F.col(v)).alias("line")), path, sources=sources)

@@ -63,17 +63,3 @@ def local_path(uri: str) -> str:
     parsed = urlparse(uri)
     return parsed.path if parsed.scheme == "file" else uri
 
-
-def _normalized(uri: str) -> str:
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return "file:" + os.path.realpath(parsed.path)
-    return f"{parsed.scheme}://{parsed.netloc}{parsed.path}".rstrip("/")
-
-
-def check_not_reading(spark: SparkSession, df, target: str) -> None:
-    """Refuse to overwrite ``target`` when ``df`` reads any file stored under it."""
-    dst = _normalized(qualify(spark, target))
-    for uri in df.inputFiles():
-        if overlaps(_normalized(uri), dst):
-            raise ValueError(f"output location {target!r} holds input file {uri!r}; refusing to overwrite")

@@ -136,5 +136,7 @@ def test_sink_refuses_to_overwrite_its_own_input(spark, tmp, make_file):
     make_file(tmp, "data/a.txt", b"x\n")
     df = spark.read.text(f"{tmp}/data").withColumnRenamed("value", "line")
     with pytest.raises(ValueError):
-        write_lines(df, f"{tmp}/data")
+        write_lines(df, f"{tmp}/data", sources=(f"{tmp}/data",))
+    with pytest.raises(ValueError):
+        write_lines(df, tmp, sources=(f"{tmp}/data",))
     assert open(f"{tmp}/data/a.txt", "rb").read() == b"x\n"
