@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from lineforge.functions.numbers import is_long, parse_long, try_parse_long
 from lineforge.operators.pairs import parse_pairs, split_pairs

@@ -2,7 +2,6 @@ import datetime
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from lineforge.functions.columns import first_column_int
 from lineforge.functions.greeting import greet
