@@ -42,3 +42,14 @@ def write_pairs(df: DataFrame, path: str, k: str = "k", v: str = "v", sources: t
     whose file-name order is the global order.
     """
     write_lines(df.select(pair_line(F.col(k), F.col(v)).alias("line")), path, sources=sources)
+
+
+def clear_output(spark, path: str) -> None:
+    """Replace whatever is at ``path`` by an empty dataset that is not marked complete.
+
+    Used before a job that stages its data elsewhere first: the old output is gone
+    from the start, and if the job then fails nothing at ``path`` claims success.
+    """
+    (spark.createDataFrame([], "line STRING").write.mode("overwrite")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .text(path))

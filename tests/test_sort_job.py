@@ -44,11 +44,16 @@ def test_sort_is_numeric_not_textual_across_many_files(spark, tmp, make_file):
     assert got == sorted(keys)
 
 
-def test_words_fail_the_job_and_leave_no_success_marker(spark, tmp, make_file):
+@pytest.mark.parametrize("layout", ["range", "single", "bucketed"])
+def test_words_fail_the_job_and_leave_no_success_marker(spark, tmp, make_file, layout):
     make_file(tmp, "in/words.tsv", b"red\tfox\r\nred\towl")
+    # A complete earlier output: it must not survive the failed run.
+    make_file(tmp, "out/part-00000-old.txt", b"1\t1\n")
+    make_file(tmp, "out/_SUCCESS", b"")
     with pytest.raises(PySparkException):
-        sort_job(spark, f"{tmp}/in", f"{tmp}/out")
+        sort_job(spark, f"{tmp}/in", f"{tmp}/out", layout=layout, num_files=2 if layout == "bucketed" else None)
     assert not os.path.exists(f"{tmp}/out/_SUCCESS")
+    assert not os.path.exists(f"{tmp}/out/part-00000-old.txt")
 
 
 def test_rerun_replaces_old_output(spark, tmp, make_file):
