@@ -145,3 +145,20 @@ def test_sink_refuses_to_overwrite_its_own_input(spark, tmp, make_file):
     with pytest.raises(ValueError):
         write_lines(df, tmp, sources=(f"{tmp}/data",))
     assert open(f"{tmp}/data/a.txt", "rb").read() == b"x\n"
+
+
+def test_tsv_sink_fails_on_a_null_value(spark, tmp):
+    from lineforge.sinks.text import write_pairs
+
+    df = spark.createDataFrame([(1, None)], "k bigint, v bigint")
+    with pytest.raises(PySparkException):
+        write_pairs(df, f"{tmp}/out")
+    assert not os.path.exists(f"{tmp}/out/_SUCCESS")
+
+
+def test_tsv_sink_writes_canonical_lines(spark, tmp):
+    from lineforge.sinks.text import write_pairs
+
+    df = spark.createDataFrame([(-9223372036854775808, 0), (7, -1)], "k bigint, v bigint").coalesce(1)
+    write_pairs(df, f"{tmp}/out")
+    assert output_text(f"{tmp}/out") == "-9223372036854775808\t0\n7\t-1\n"
