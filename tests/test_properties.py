@@ -78,3 +78,39 @@ def test_pair_parsing_matches_brute_force_model(spark, lines):
             assert i in got_invalid and i not in got_valid, line
         else:
             assert got_valid.get(i) == expected, line
+
+
+line_chars = st.sampled_from(["a", "1", "\t", " ", "é", "€", "𝟙", "x"])
+text_files = st.lists(
+    st.tuples(st.lists(st.lists(line_chars, max_size=30).map("".join), min_size=1, max_size=40),
+              st.booleans(), st.booleans()),
+    min_size=1, max_size=3)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(text_files, st.integers(min_value=64, max_value=2048), st.integers(min_value=1, max_value=50))
+def test_line_offsets_match_brute_force(spark, tmp_path_factory, files, split_bytes, batch_rows):
+    from lineforge.sources.text import read_lines_with_offsets
+
+    root = tmp_path_factory.mktemp("offsets")
+    expected = []
+    for i, (lines, crlf, final_newline) in enumerate(files):
+        ending = "\r\n" if crlf else "\n"
+        text = ending.join(lines) + (ending if final_newline else "")
+        (root / f"f{i}.txt").write_bytes(text.encode("utf-8"))
+        pos = 0
+        for j, line in enumerate(lines):
+            if j == len(lines) - 1 and not final_newline and line == "" and len(lines) > 1:
+                break
+            if not (j == len(lines) - 1 and line == "" and not final_newline and len(lines) == 1):
+                expected.append((f"f{i}.txt", pos, line))
+            pos += len(line.encode("utf-8")) + len(ending)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        rows = read_lines_with_offsets(spark, str(root)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = sorted((r.path.rsplit("/", 1)[1], r.offset, r.line) for r in rows)
+    assert got == sorted(expected)
