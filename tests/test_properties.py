@@ -114,3 +114,27 @@ def test_line_offsets_match_brute_force(spark, tmp_path_factory, files, split_by
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     got = sorted((r.path.rsplit("/", 1)[1], r.offset, r.line) for r in rows)
     assert got == sorted(expected)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(text_files, st.integers(min_value=64, max_value=2048), st.integers(min_value=1, max_value=50))
+def test_selected_line_offsets_match_brute_force(spark, tmp_path_factory, files, split_bytes, batch_rows):
+    from pyspark.sql import functions as F
+
+    from lineforge.sources.text import offsets_of_selected_lines, read_lines_with_offsets, strip_cr
+
+    root = tmp_path_factory.mktemp("selected")
+    for i, (lines, crlf, final_newline) in enumerate(files):
+        ending = "\r\n" if crlf else "\n"
+        (root / f"f{i}.txt").write_bytes((ending.join(lines) + (ending if final_newline else "")).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        every = read_lines_with_offsets(spark, str(root)).collect()
+        line = strip_cr(F.col("value"))
+        chosen = offsets_of_selected_lines(spark, str(root), line.contains("x"), line).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = sorted((r.path, r.offset, r.line) for r in every if "x" in r.line)
+    assert sorted((r.path, r.offset, r.line) for r in chosen) == expected
