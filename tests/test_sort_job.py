@@ -162,3 +162,10 @@ def test_tsv_sink_writes_canonical_lines(spark, tmp):
     df = spark.createDataFrame([(-9223372036854775808, 0), (7, -1)], "k bigint, v bigint").coalesce(1)
     write_pairs(df, f"{tmp}/out")
     assert output_text(f"{tmp}/out") == "-9223372036854775808\t0\n7\t-1\n"
+
+
+def test_single_file_layout_on_empty_input_writes_one_empty_file(spark, tmp, make_file):
+    make_file(tmp, "in/empty.tsv", b"")
+    sort_job(spark, f"{tmp}/in", f"{tmp}/out", layout="single")
+    assert len(data_files(f"{tmp}/out")) == 1
+    assert output_text(f"{tmp}/out") == ""
