@@ -50,6 +50,6 @@ def clear_output(spark, path: str) -> None:
     Used before a job that stages its data elsewhere first: the old output is gone
     from the start, and if the job then fails nothing at ``path`` claims success.
     """
-    (spark.createDataFrame([], "line STRING").write.mode("overwrite")
+    (spark.createDataFrame([], "line STRING").coalesce(1).write.mode("overwrite")
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .text(path))
