@@ -19,6 +19,9 @@ FILES = {
     "/b/_under.txt": b"u",
     "/d/sp ace %25 =eq (p).txt": b"odd name",
     "/top.txt": b"at the root",
+    "/_staging/inner.txt": b"inside a folder Spark would skip",
+    "/.cache/x.bin": b"\x01",
+    "/part=1/looks-partitioned.txt": b"k=v folder",
 }
 
 
