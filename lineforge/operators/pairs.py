@@ -33,11 +33,20 @@ def pair_columns(line: Column) -> tuple[Column, Column, Column]:
     return F.when(valid, k), F.when(valid, v), valid
 
 
-def parse_pairs(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Strictly parse ``line`` into ``k BIGINT, v BIGINT``; an invalid line raises."""
+def parse_pairs(df: DataFrame, line: str = "line", keep: tuple[str, ...] = (),
+                guard_rows: bool = False) -> DataFrame:
+    """Strictly parse ``line`` into ``k BIGINT, v BIGINT``; an invalid line raises.
+
+    Every output column checks the whole line, so the query fails whenever ``k``
+    or ``v`` is read.  A query that reads no column at all (a bare ``count()``)
+    skips the parse; ``guard_rows`` adds a row filter that validates every line
+    even then, at the cost of parsing each line a second time.
+    """
     line_col = F.col(line)
     k, v, valid = pair_columns(line_col)
     error = F.raise_error(F.concat(F.lit("invalid sort input line: "), line_col))
+    if guard_rows:
+        df = df.where(F.when(valid, F.lit(True)).otherwise(error))
     return df.select(*keep,
                      F.when(valid, k).otherwise(error).alias("k"),
                      F.when(valid, v).otherwise(error).alias("v"))

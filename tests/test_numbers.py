@@ -62,3 +62,12 @@ def test_parse_does_not_depend_on_ansi_mode(spark):
         assert [r.n for r in df.select(try_parse_long("s").alias("n")).collect()] == [None, None, None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_row_guard_fails_even_a_bare_count(spark):
+    df = spark.createDataFrame([("1\t2",), ("1\tx",)], "line string")
+    assert parse_pairs(df).count() == 2  # no column read, no parse
+    with pytest.raises(PySparkException):
+        parse_pairs(df, guard_rows=True).count()
+    ok = spark.createDataFrame([("1\t2",), ("+3\t٤",)], "line string")
+    assert [(r.k, r.v) for r in parse_pairs(ok, guard_rows=True).collect()] == [(1, 2), (3, 4)]
