@@ -47,12 +47,16 @@ def _set_mtime(fs, fs_path: str, modified) -> None:
 
 def _write_rows(root: str, keep_mtime: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        made: set[str] = set()
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
                 fs, final = _target(root, row.path)
                 data = bytes(row.content) if row.content is not None else b""
-                fs.create_dir(posixpath.dirname(final), recursive=True)
+                folder = posixpath.dirname(final)
+                if folder not in made:
+                    fs.create_dir(folder, recursive=True)
+                    made.add(folder)
                 tmp = temp_name(final)
                 with fs.open_output_stream(tmp) as stream:
                     stream.write(data)
@@ -80,12 +84,16 @@ def write_files(df: DataFrame, root: str, keep_mtime: bool = False) -> DataFrame
 
 def _copy_rows(source_root: str, target_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        made: set[str] = set()
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
                 src_fs, src_path = filesystem(row.location)
                 dst_fs, final = _target(target_root, row.path)
-                dst_fs.create_dir(posixpath.dirname(final), recursive=True)
+                folder = posixpath.dirname(final)
+                if folder not in made:
+                    dst_fs.create_dir(folder, recursive=True)
+                    made.add(folder)
                 tmp = temp_name(final)
                 digest, size = hashlib.md5(), 0
                 with src_fs.open_input_stream(src_path) as reader, dst_fs.open_output_stream(tmp) as writer:
