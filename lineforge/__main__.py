@@ -24,17 +24,24 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit or local)")
     parser.add_argument("--hive", action="store_true", help="use the Hive metastore as catalog")
     sub = parser.add_subparsers(dest="command", required=True)
-    sort = sub.add_parser("sort")
+    sort = sub.add_parser("sort", help="parse, sort and write key<TAB>value text")
     sort.add_argument("source")
     sort.add_argument("target")
     sort.add_argument("--layout", choices=["range", "single", "bucketed"], default="range")
     sort.add_argument("--files", type=int, default=None)
     sort.add_argument("--quarantine", default=None)
-    for name in ("validate", "ingest", "export", "upload", "first-column"):
-        cmd = sub.add_parser(name)
+    helps = {
+        "validate": "write every invalid input line with file and byte offset (Parquet)",
+        "ingest": "files under SOURCE into a Parquet bytes table at TARGET",
+        "export": "rows of a bytes table at SOURCE back to files under TARGET",
+        "upload": "copy the tree under SOURCE into TARGET",
+        "first-column": "write catalog table SOURCE's first column as integer lines",
+    }
+    for name, text in helps.items():
+        cmd = sub.add_parser(name, help=text)
         cmd.add_argument("source")
         cmd.add_argument("target")
-    check = sub.add_parser("check-sorted")
+    check = sub.add_parser("check-sorted", help="per-file order statistics of a written sort output")
     check.add_argument("source")
     return parser
 
