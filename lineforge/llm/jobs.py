@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.llm import byte_bpe, phrase_index, quality_rules, repeats, simhash
+from lineforge.llm import (byte_bpe, html_text, licences, phrase_index, quality_classifier, quality_rules, relative_parse, repeats,
+                           simhash, warc)
+from lineforge.llm.staging import stage
+from lineforge.session import work_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -32,7 +35,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics and whether the adaptive quality rules keep it."""
     stats = quality_rules.with_text_stats(read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")).drop("text")
-    return quality_rules.judge(quality_rules.stage(stats, "quality-rated")).select(
+    return quality_rules.judge(stage(stats, "quality-rated")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
@@ -59,3 +62,51 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                       removed.cast("long").alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"),
                       F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's calibrated quality score; one fifth of the ids is never learned from."""
+    inputs = stage(quality_classifier.with_inputs(read(spark, data_dir, "documents")), "quality-inputs")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.fit(inputs.join(labels.where(~held_out), "doc_id"))
+    return quality_classifier.score(inputs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to a web archive and read back: length and digest of its payload, and what it repeats."""
+    path = work_dir(spark, "archive")
+    warc.write_archive(read(spark, data_dir, "pages"), path)
+    payload = F.col("payload")
+    stored = warc.read_archive(spark, path).where("record_type = 'response'").select(
+        "*", F.octet_length(payload).cast("long").alias("n"), warc.base32_sha1(payload).alias("digest"))
+    repeated = warc.read_archive(spark, path, payloads=False).where("record_type = 'revisit'").select(
+        "*", F.col("payload_length").alias("n"), F.substring_index("payload_digest", ":", -1).alias("digest"))
+
+    def page(uri: str) -> Column:
+        return F.regexp_extract(uri, "[0-9-]+", 0).try_cast("long")
+
+    return stored.union(repeated).select(
+        page("record_id").alias("page_id"), F.col("n").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
+
+
+def earlier_sequences_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the words of 20-word sequences that occurred before."""
+    parsed = relative_parse.remove_earlier_sequences(read(spark, data_dir, "documents"))
+    removed = F.aggregate("removed_spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
+    return parsed.select("doc_id", "n_words", removed.cast("long").alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licence it most resembles, if any, and all that it carries."""
+    found = licences.find_licences(read(spark, data_dir, "documents"))
+    best = F.get("licences", F.lit(0))
+    return found.select("doc_id", best["licence"].alias("licence"), best["score"].alias("score"), F.size("licences").cast("long").alias("n_licences"),
+                        F.array_join(F.transform("licences", lambda x: x["licence"]), ",").alias("licences"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
