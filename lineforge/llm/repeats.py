@@ -135,9 +135,14 @@ def array_repeats(slices: DataFrame, length: int) -> DataFrame:
     """``(doc_id, mark, start, size)`` of all repeats among slices that share an anchor."""
     def found(rows: pa.Table) -> pa.RecordBatch:
         array = SuffixArray(rows.column("content").to_pylist())
-        out = [(at, np.full(len(at), size)) for size, at in array.repeats(length)]
-        at = np.concatenate([x[0] for x in out]) if out else np.empty(0, np.int64)
-        size = np.concatenate([x[1] for x in out]) if out else np.empty(0, np.int64)
+        # Repeats nest and overlap: what they cover is reported once, by stretches.
+        edges = np.zeros(len(array.order) + 1, np.int64)
+        for size, places in array.repeats(length):
+            edges[places] += 1
+            edges[places + size] -= 1
+        covered = np.r_[0, np.cumsum(edges) > 0].astype(np.int8)
+        at, ends = np.flatnonzero(np.diff(covered) == 1), np.flatnonzero(np.diff(covered) == -1)
+        size = ends - at
         row = pa.array(array.text_of[at])
         start = rows.column("start").to_numpy()[array.text_of[at]] + array.offset[at]
         return pa.RecordBatch.from_arrays(
