@@ -21,11 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lineforge.llm.repeats import merged_spans
-from lineforge.llm.rolling import StretchHashes, window_minima
+from lineforge.llm.rolling import StretchHashes, mixed, runs_of_equals, window_minima
 from lineforge.llm.staging import stage, utf8_values
 from lineforge.llm.text_stats import WHITE_SPACE
 
@@ -34,10 +36,25 @@ ANCHOR_WORDS = 6
 # Bytes of a window's hash that are compared inside a block, beside the 8 of its anchor.
 TAG_BYTES = 5
 
+NO_ID = np.iinfo(np.int64).min  # stands for a null id inside tasks, and sorts first as null does
+
+FACTOR = T.StructType([
+    T.StructField("doc_id", T.LongType()), T.StructField("mark", T.IntegerType()), T.StructField("start", T.IntegerType()),
+    T.StructField("size", T.IntegerType()), T.StructField("from_doc_id", T.LongType()), T.StructField("from_start", T.IntegerType())])
+BLOCK = T.StructType([T.StructField("anchor", T.LongType()), *FACTOR.fields[:3], T.StructField("tags", T.BinaryType()), *FACTOR.fields[3:]])
+
+
+def id_column(ids: np.ndarray, missing: np.ndarray | bool = False) -> pa.Array:
+    return pa.array(ids, mask=(ids == NO_ID) | missing)
+
 
 def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``(anchor, doc_id, mark, start, tags)``: runs of windows with one anchor; a tag per window."""
-    names = ["anchor", "doc_id", "mark", "start", "tags"]
+    """``(anchor, doc_id, mark, start, tags, size, from_doc_id, from_start)``: runs of windows with one anchor.
+
+    ``tags`` tells the windows of a run apart.  A run whose like a task has met at an earlier
+    place is a factor already: it gets its ``size`` in words, that place and an anchor of
+    its own, so a passage in very many documents doesn't gather in one block.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -45,6 +62,7 @@ def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
         hashes, word_hash = StretchHashes(), xxhash.xxh64_intdigest
         for batch in batches:
             parts, rows, tags = [], [], []
+            doc_ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
             for row, text in enumerate(utf8_values(batch.column("text"))):
                 words = text.split()
                 if len(words) < window:
@@ -53,18 +71,28 @@ def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
                 grams = hashes.windows(ANCHOR_WORDS)
                 anchors = window_minima(grams, window - ANCHOR_WORDS + 1)
                 first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-                parts.append((grams[anchors[first]].view(np.int64), first.astype(np.int32), np.diff(np.r_[first, len(anchors)])))
+                count = np.diff(np.r_[first, len(anchors)])
+                parts.append((grams[anchors[first]].view(np.int64), first.astype(np.int32), count,
+                              hashes.stretches(first, first + count + window - 1)))
                 tags.append(hashes.windows(window).view(np.uint8).reshape(-1, 8)[:, :TAG_BYTES].tobytes())
                 rows.append(np.full(len(first), row, np.int32))
             if parts:
-                anchor, start, count = (np.concatenate(x) for x in zip(*parts, strict=True))
-                at = pa.array(np.concatenate(rows))
+                anchor, start, count, digest = (np.concatenate(x) for x in zip(*parts, strict=True))
+                at = np.concatenate(rows)
+                doc, mark = doc_ids[at], batch.column("mark").to_numpy()[at]
+                order, run_of = runs_of_equals(start, mark, doc, digest, anchor)
+                source = np.empty_like(order)
+                source[order] = order[np.flatnonzero(np.r_[True, run_of[1:] != run_of[:-1]])][run_of]
+                known = (doc != doc[source]) | (mark != mark[source]) | (start != start[source])
+                anchor[known] = mixed(mixed(doc.astype(np.uint64)) + start.astype(np.uint64)).view(np.int64)[known]
                 ends = np.concatenate([[0], TAG_BYTES * np.cumsum(count)]).astype(np.int32)
                 packed = pa.BinaryArray.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(tags))])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), batch.column("doc_id").take(at), batch.column("mark").take(at), pa.array(start), packed], names=names)
+                    [pa.array(anchor), id_column(doc), pa.array(mark), pa.array(start),
+                     pc.if_else(pa.array(known), pa.scalar(b""), packed), pa.array((count + window - 1).astype(np.int32), mask=~known),
+                     id_column(doc[source], ~known), pa.array(start[source], mask=~known)], names=BLOCK.names)
 
-    return docs.select("doc_id", "mark", "text").mapInArrow(run, "anchor long, doc_id long, mark int, start int, tags binary")
+    return docs.select("doc_id", "mark", "text").mapInArrow(run, BLOCK)
 
 
 class Windows:
@@ -79,7 +107,7 @@ class Windows:
         packed = np.zeros((int(lengths.sum()), 8), np.uint8)
         packed[:, :TAG_BYTES] = np.frombuffer(b"".join(batch.column("tags").to_pylist()), np.uint8).reshape(-1, TAG_BYTES)
         begins = np.repeat(np.cumsum(lengths) - lengths, lengths)
-        doc = batch.column("doc_id").fill_null(np.iinfo(np.int64).min)
+        doc = batch.column("doc_id").fill_null(NO_ID)
         anchor, doc, mark, start = (np.repeat(x.to_numpy(zero_copy_only=False), lengths)
                                     for x in (batch.column("anchor"), doc, batch.column("mark"), batch.column("start")))
         return cls(anchor, packed.view(np.int64)[:, 0], doc, mark, start + (np.arange(len(begins)) - begins).astype(np.int32))
@@ -97,11 +125,13 @@ def factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Factors of neighbouring anchors overlap by ``window - 1`` words, so windows across borders are among them.
     """
     blocks = anchored_windows(docs, window).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "mark", "start")
-    names = ["doc_id", "mark", "start", "size", "from_doc_id", "from_start"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None  # the different windows of the last block, which may go on
         for batch in batches:
+            whole = batch.column("size").is_valid()
+            yield batch.filter(whole).select(FACTOR.names)
+            batch = batch.filter(pc.invert(whole))
             if not batch.num_rows:
                 continue
             new = Windows.of(batch)
@@ -122,12 +152,11 @@ def factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                                           | (np.diff(doc[again]) != 0) | (np.diff(doc[source]) != 0)]) if len(again) else again
             size = np.diff(np.r_[begins, len(again)]) + window - 1
             at, origin = again[begins], source[begins]
-            nothing = np.iinfo(np.int64).min
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[at], mask=doc[at] == nothing), pa.array(mark[at]), pa.array(start[at]), pa.array(size, pa.int32()),
-                 pa.array(doc[origin], mask=doc[origin] == nothing), pa.array(start[origin])], names=names)
+                [id_column(doc[at]), pa.array(mark[at]), pa.array(start[at]), pa.array(size, pa.int32()),
+                 id_column(doc[origin]), pa.array(start[origin])], names=FACTOR.names)
 
-    return blocks.mapInArrow(run, "doc_id long, mark int, start int, size int, from_doc_id long, from_start int")
+    return blocks.mapInArrow(run, FACTOR)
 
 
 def remove_earlier_sequences(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

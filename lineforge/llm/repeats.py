@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineforge.llm.rolling import BYTE_VALUES, StretchHashes, window_minima
+from lineforge.llm.rolling import BYTE_VALUES, StretchHashes, mixed, runs_of_equals, window_minima
 from lineforge.llm.staging import stage, utf8_values
 
 LENGTH = 400
@@ -41,9 +41,14 @@ ROW = ["doc_id", "mark"]
 
 
 def anchored_slices(docs: DataFrame, length: int) -> DataFrame:
-    """``(anchor, digest, doc_id, mark, start, size)``: the slices of every document."""
+    """``(anchor, digest, doc_id, mark, start, size, copies)``: the slices of every document.
+
+    Slices that a task meets more than once are known to repeat.  One of them, with their
+    number, stands for all under their anchor; the others get an anchor of their own, so a
+    passage in very many documents doesn't gather in one task.
+    """
     half = length // 2
-    names = ["anchor", "digest", "doc_id", "mark", "start", "size"]
+    names = ["anchor", "digest", "doc_id", "mark", "start", "size", "copies"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = StretchHashes()
@@ -63,13 +68,20 @@ def anchored_slices(docs: DataFrame, length: int) -> DataFrame:
                 rows.append(np.full(len(first), row, np.int32))
             if parts:
                 anchor, digest, start, size = (np.concatenate(x) for x in zip(*parts, strict=True))
-                at = pa.array(np.concatenate(rows))
+                row = np.concatenate(rows)
+                order, run = runs_of_equals(digest, anchor)
+                first = np.r_[True, run[1:] != run[:-1]]
+                copies = np.full(len(order), 2, np.int32)
+                copies[order[first]] = np.bincount(run)
+                doc_id = batch.column("doc_id").take(pa.array(row))
+                own = mixed(mixed(doc_id.fill_null(-1).to_numpy().astype(np.uint64)) + start.astype(np.uint64))
+                anchor[order[~first]] = own.view(np.int64)[order[~first]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), pa.array(digest), batch.column("doc_id").take(at), batch.column("mark").take(at),
-                     pa.array(start), pa.array(size)], names=names)
+                    [pa.array(anchor), pa.array(digest), doc_id, batch.column("mark").take(pa.array(row)),
+                     pa.array(start), pa.array(size), pa.array(copies)], names=names)
 
     return docs.select("doc_id", "mark", "text").mapInArrow(
-        run, "anchor long, digest long, doc_id long, mark int, start int, size int")
+        run, "anchor long, digest long, doc_id long, mark int, start int, size int, copies int")
 
 
 class SuffixArray:
@@ -194,7 +206,7 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     """``(doc_id, mark, start, size)``: stretches of ``docs(doc_id, mark, text)`` that repeat elsewhere."""
     anchor, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "digest")
     slices = (anchored_slices(docs, length).repartition("anchor")
-              .withColumns({"copies": F.count(F.lit(1)).over(same),
+              .withColumns({"copies": F.sum("copies").over(same),
                             "nth": F.row_number().over(same.orderBy("doc_id", "mark", "start"))})
               .withColumn("slices", F.sum((F.col("nth") == 1).cast("int")).over(anchor))
               .where("copies > 1 or slices > 1"))

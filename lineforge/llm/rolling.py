@@ -55,3 +55,10 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
         best = np.where(values[right] < values[left], right, left)
         span += step
     return best
+
+
+def runs_of_equals(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers ordered by ``columns``, the last one first, and for each its run of rows equal in the last two."""
+    order = np.lexsort(columns)
+    a, b = columns[-1][order], columns[-2][order]
+    return order, np.cumsum(np.r_[0, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][:len(order)])
