@@ -11,6 +11,7 @@ the syntax is checked before casting.  Everything stays a JVM-side expression.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -20,14 +21,13 @@ from lineforge.functions._util import as_column
 
 
 def _decimal_digit_table() -> tuple[str, str]:
-    """All non-ASCII decimal digits of the Basic Multilingual Plane and their ASCII values.
+    """All non-ASCII decimal digits and their ASCII values.
 
     Built from the Unicode database by rule (general category ``Nd``) rather than
-    listed by hand.  Supplementary-plane digits are left out because a 64-bit
-    parser working on UTF-16 code units does not see them as single digits.
+    listed by hand.
     """
     sources, targets = [], []
-    for code in range(0x80, 0x10000):
+    for code in range(0x80, sys.maxunicode + 1):
         ch = chr(code)
         if unicodedata.category(ch) == "Nd":
             sources.append(ch)

@@ -26,14 +26,14 @@ from lineforge.functions.greeting import greet as greeting_of
 from lineforge.operators.pairs import valid_pairs
 from lineforge.operators.position import read_lines_in_name_order, with_position
 from lineforge.operators.sorting import group_emit as group_emit_of
-from lineforge.operators.sorting import partition_sort as partition_sort_of
+from lineforge.operators.sorting import bucket_sort
 from lineforge.operators.sorting import range_sort, sort_by_key as sort_by_key_of
 from lineforge.plans.greetings import answer_calls
 from lineforge.plans.transfer import export_files
 from lineforge.sinks.text import write_lines, write_pairs
 from lineforge.sources.files import file_fingerprints
 from lineforge.sources.paths import check_disjoint
-from lineforge.session import work_dir
+from lineforge.session import stage, work_dir
 
 BUCKETS = 4
 RANGE_FILES = 8
@@ -93,10 +93,10 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pairs in 4 key buckets, each sorted; ``pos`` is the position within the bucket."""
-    placed = partition_sort_of(_pairs(spark, data_dir), BUCKETS)
-    # Partition b holds exactly bucket b, so the row index inside the partition is the position.
-    index = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    return placed.select("k", "v", "bucket", (index + 1).alias("pos"))
+    placed = bucket_sort(_pairs(spark, data_dir), BUCKETS, tie=F.col("line_id")).select("k", "v", "bucket")
+    numbered = with_position(placed)
+    before = stage(numbered.groupBy("bucket").agg((F.min("pos") - 1).alias("before")), "bucket-starts")
+    return numbered.join(before, "bucket").select("k", "v", "bucket", (F.col("pos") - F.col("before")).alias("pos"))
 
 
 def group_emit(spark: SparkSession, data_dir: str) -> DataFrame:

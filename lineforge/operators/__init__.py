@@ -5,9 +5,9 @@ from lineforge.operators.position import read_lines_in_name_order, with_position
 from lineforge.operators.sorting import (
     bucket_of,
     group_emit,
+    bucket_sort,
     partition_sort,
     range_sort,
-    single_partition_sort,
     sort_by_key,
 )
 
@@ -16,10 +16,10 @@ __all__ = [
     "group_emit",
     "pair_columns",
     "parse_pairs",
+    "bucket_sort",
     "partition_sort",
     "range_sort",
     "read_lines_in_name_order",
-    "single_partition_sort",
     "sort_by_key",
     "split_pairs",
     "valid_pairs",

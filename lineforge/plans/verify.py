@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineforge.functions.numbers import parse_long
-from lineforge.sources.text import decoded_file_path, scan_text, strip_cr
+from lineforge.sources.text import decoded_file_path, part_order, scan_text, strip_cr
 
 _SPLIT_SCHEMA = ("_h1 BIGINT, _h2 INT, split_start BIGINT, n_rows BIGINT, first_k BIGINT, first_v BIGINT, "
                  "last_k BIGINT, last_v BIGINT, descents BIGINT")
@@ -84,11 +84,11 @@ def check_sorted_output(spark: SparkSession, path: str) -> DataFrame:
     names = raw.select(*keys, file_path.alias("path")).groupBy("_h1", "_h2").agg(F.first("path").alias("path"))
     named = splits.join(names, ["_h1", "_h2"])
     # Across splits and files, in reading order: one row per split, one small task.
-    order = Window.orderBy("path", "split_start")
+    order = Window.orderBy(*part_order("path"), "split_start")
     prev_k, prev_v = F.lag("last_k").over(order), F.lag("last_v").over(order)
     boundary = (F.col("first_k") < prev_k) | ((F.col("first_k") == prev_k) & (F.col("first_v") < prev_v))
     linked = named.select("*", F.coalesce(boundary, F.lit(False)).alias("_crosses_down"),
-                          F.dense_rank().over(Window.orderBy("path")).alias("_rank"))
+                          F.dense_rank().over(Window.orderBy(*part_order("path"))).alias("_rank"))
     first = F.min_by(F.struct("first_k", "first_v"), "split_start")
     last = F.max_by(F.struct("last_k", "last_v"), "split_start")
     summary = linked.groupBy("_rank").agg(

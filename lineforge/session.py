@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the jobs in this library; every one is a public Spark option.
 DEFAULT_CONF = {
@@ -44,8 +46,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names storage every executor can reach,
     and it is used as is.  Without it, a checkpoint folder already set on the
-    context is used; only when neither exists (a local test session) is a fresh
-    local folder created.
+    context is used; only when neither exists and everything runs in one local
+    process is a fresh local folder created.  On a cluster that case is an error,
+    since executors would not see each other's files.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -56,13 +59,46 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="lineforge-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
 
 
+_made: list[str] = []
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint folder for one run's scratch output."""
+    """A new, unique folder under the checkpoint folder for one run's scratch output.
+
+    Results may be read from it lazily, so it is removed when the process ends, or
+    earlier by :func:`remove_work_dirs`.
+    """
     root = ensure_checkpoint_dir(spark)
     path = os.path.join(root.rstrip("/"), "lineforge", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    if not _made:
+        atexit.register(remove_work_dirs, spark)
+    _made.append(path)
     return path
+
+
+def remove_work_dirs(spark: SparkSession) -> None:
+    """Remove the scratch folders this process has made."""
+    jvm = spark.sparkContext._jvm
+    while _made:
+        try:
+            path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+            path.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(path, True)
+        except Exception:  # the JVM may already be gone when the process ends
+            return
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to shared scratch storage and read it back.
+
+    Spark then knows its real size, so it broadcasts it in a join only if it is small.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

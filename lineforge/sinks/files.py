@@ -2,32 +2,50 @@
 
 Each file is written to a temporary name beside its target and then renamed over
 it, so a reader never sees a half-written target and a stopped job leaves no
-truncated file at a target path.  The temporary name depends only on the target
-name, so a rerun of the same job overwrites and renames any temporary file an
-earlier attempt left behind: nothing needs manual cleanup.  Writes are
-idempotent, so task retries and speculative copies are harmless.
+truncated file at a target path.  Every attempt has a temporary name of its own, so
+attempts at the same file that overlap (speculative tasks, or one that lives on after
+its task was given up) cannot mix their bytes.  When all files are written, temporary
+files that such attempts of this run left behind are removed.  Those of a run that was
+killed stay, and the library's listings pass over them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lineforge.sources.files import filesystem, spread_by_size, list_files
+from lineforge.sources.files import TEMP_SUFFIX, filesystem, list_files, spread_by_size
 
 RESULT_SCHEMA = "path STRING, n_bytes BIGINT, md5 STRING"
 COPY_CHUNK = 8 * 1024 * 1024
-TEMP_SUFFIX = ".lineforge-partial"
 
 
-def temp_name(target_fs_path: str) -> str:
-    """The temporary file a target is written through (same folder, hidden name)."""
-    folder, name = posixpath.split(target_fs_path)
-    return posixpath.join(folder, f".{name}{TEMP_SUFFIX}")
+def temp_name(target_fs_path: str, run_id: str) -> str:
+    """A new temporary name for one attempt at a target (same folder, hidden name)."""
+    return posixpath.join(posixpath.dirname(target_fs_path), f".{run_id}-{uuid.uuid4().hex}{TEMP_SUFFIX}")
+
+
+def remove_leftovers(written: DataFrame, root: str, run_id: str) -> None:
+    """Remove temporary files of this run from the folders that it wrote to."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            for rel in batch["folder"]:
+                fs, folder = _target(root, rel)
+                for info in fs.get_file_info(pafs.FileSelector(folder.rstrip("/") or "/")):
+                    if info.base_name.startswith(f".{run_id}-") and info.base_name.endswith(TEMP_SUFFIX):
+                        fs.delete_file(info.path)
+            yield batch.iloc[:0]
+
+    folders = written.select(F.regexp_replace("path", "[^/]*$", "").alias("folder")).distinct()
+    folders.mapInPandas(run, "folder STRING").count()
 
 
 def _target(root: str, rel: str):
@@ -45,7 +63,7 @@ def _set_mtime(fs, fs_path: str, modified) -> None:
     os.utime(fs_path, (seconds, seconds))
 
 
-def _write_rows(root: str, keep_mtime: bool):
+def _write_rows(root: str, keep_mtime: bool, run_id: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         made: set[str] = set()
         for batch in batches:
@@ -57,7 +75,7 @@ def _write_rows(root: str, keep_mtime: bool):
                 if folder not in made:
                     fs.create_dir(folder, recursive=True)
                     made.add(folder)
-                tmp = temp_name(final)
+                tmp = temp_name(final, run_id)
                 with fs.open_output_stream(tmp) as stream:
                     stream.write(data)
                 if keep_mtime:
@@ -78,11 +96,13 @@ def write_files(df: DataFrame, root: str, keep_mtime: bool = False) -> DataFrame
     ``modified`` column) local targets get that modification time.
     """
     cols = ["path", "content"] + (["modified"] if keep_mtime else [])
-    written = df.select(*cols).mapInPandas(_write_rows(root, keep_mtime), RESULT_SCHEMA)
-    return written.checkpoint(eager=True)
+    run_id = uuid.uuid4().hex
+    written = df.select(*cols).mapInPandas(_write_rows(root, keep_mtime, run_id), RESULT_SCHEMA).checkpoint(eager=True)
+    remove_leftovers(written, root, run_id)
+    return written
 
 
-def _copy_rows(source_root: str, target_root: str):
+def _copy_rows(target_root: str, run_id: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         made: set[str] = set()
         for batch in batches:
@@ -94,7 +114,7 @@ def _copy_rows(source_root: str, target_root: str):
                 if folder not in made:
                     dst_fs.create_dir(folder, recursive=True)
                     made.add(folder)
-                tmp = temp_name(final)
+                tmp = temp_name(final, run_id)
                 digest, size = hashlib.md5(), 0
                 with src_fs.open_input_stream(src_path) as reader, dst_fs.open_output_stream(tmp) as writer:
                     while True:
@@ -121,5 +141,7 @@ def copy_files(spark: SparkSession, source_root: str, target_root: str) -> DataF
 
     check_disjoint(spark, source_root, target_root)
     listing = spread_by_size(spark, list_files(spark, source_root))
-    copied = listing.mapInPandas(_copy_rows(source_root, target_root), RESULT_SCHEMA)
-    return copied.checkpoint(eager=True)
+    run_id = uuid.uuid4().hex
+    copied = listing.mapInPandas(_copy_rows(target_root, run_id), RESULT_SCHEMA).checkpoint(eager=True)
+    remove_leftovers(copied, target_root, run_id)
+    return copied

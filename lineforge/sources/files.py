@@ -19,7 +19,9 @@ to the root, start with ``/`` and carry no URL escapes.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +30,14 @@ from pyspark.sql import functions as F
 LISTING_SCHEMA = "path STRING, location STRING, length BIGINT, modified TIMESTAMP"
 FILES_SCHEMA = "path STRING, modified TIMESTAMP, length BIGINT, content BINARY"
 
+# Files being written; a job that was killed may leave some, which are not data.
+TEMP_SUFFIX = ".lineforge-partial"
+
 # Target bytes of file content per read task and per Arrow batch.
 BYTES_PER_TASK = 128 * 1024 * 1024
 BYTES_PER_BATCH = 32 * 1024 * 1024
-# Folder levels the driver may list itself before handing subtrees to tasks.
-MAX_DRIVER_LEVELS = 3
+# Folders one task lists before it hands the ones it found on to other tasks.
+FOLDERS_PER_TASK = 32
 
 
 def filesystem(uri: str):
@@ -43,7 +48,8 @@ def filesystem(uri: str):
         return pafs.LocalFileSystem(), uri
     if uri.startswith("file:") and not uri.startswith("file://"):
         return pafs.LocalFileSystem(), uri[len("file:"):]
-    return pafs.FileSystem.from_uri(uri)
+    # Hadoop's names for S3; Arrow knows the service as s3.
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
 
 
 def _root_prefix(fs_path: str) -> str:
@@ -56,7 +62,7 @@ def _info_rows(infos, root_fs_path: str, scheme_prefix: str) -> list[tuple]:
     rows = []
     root = _root_prefix(root_fs_path)
     for info in infos:
-        if info.type != pafs.FileType.File:
+        if info.type != pafs.FileType.File or info.base_name.endswith(TEMP_SUFFIX):
             continue
         rel = info.path[len(root):] if info.path.startswith(root + "/") else "/" + info.path.lstrip("/")
         mtime = (pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC").to_pydatetime()
@@ -72,51 +78,48 @@ def _scheme_prefix(root: str, root_fs_path: str) -> str:
     return root[:idx] if idx > 0 else ""
 
 
-def _list_subtrees(root: str, root_fs_path: str, prefix: str):
+def _list_folders(root: str, root_fs_path: str, prefix: str, budget: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
         fs, _ = filesystem(root)
+        names = ["folder", "path", "location", "length", "modified"]
+        listed, waiting = 0, []
         for batch in batches:
-            for folder in batch["folder"]:
-                infos = fs.get_file_info(pafs.FileSelector(folder, recursive=True))
-                rows = _info_rows(infos, root_fs_path, prefix)
-                if rows:
-                    yield pd.DataFrame(rows, columns=["path", "location", "length", "modified"])
+            waiting.extend(batch["folder"])
+            while waiting and listed < budget:
+                infos = fs.get_file_info(pafs.FileSelector(waiting.pop(0), recursive=False))
+                listed += 1
+                waiting.extend(info.path for info in infos if info.type == pafs.FileType.Directory)
+                yield pd.DataFrame([(None, *row) for row in _info_rows(infos, root_fs_path, prefix)], columns=names)
+        yield pd.DataFrame([(folder, None, None, None, None) for folder in waiting], columns=names)
     return run
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
     """Every file under ``root`` (recursively), hidden and empty ones included.
 
     Columns: ``path`` (relative to root, starting with ``/``), ``location`` (full
-    path to open), ``length`` and ``modified``.  The driver lists folder levels
-    breadth first only until there are enough folders to keep every core busy
-    (or a few levels deep); the subtrees below are listed by Spark tasks.
+    path to open), ``length`` and ``modified``.  A task lists a bounded number of
+    folders and returns those it did not reach, which are spread over the tasks of
+    the next round, so a large tree of any shape is soon listed in parallel.  The
+    rows stay with the executors.
     """
-    from pyarrow import fs as pafs
+    from lineforge.session import ensure_checkpoint_dir
 
+    ensure_checkpoint_dir(spark)
     fs, root_fs_path = filesystem(root)
-    prefix = _scheme_prefix(root, root_fs_path)
-    target = max(1, spark.sparkContext.defaultParallelism)
-    driver_files: list[tuple] = []
-    frontier = [root_fs_path]
-    for _ in range(MAX_DRIVER_LEVELS):
-        if not frontier or len(frontier) >= target:
-            break
-        next_frontier = []
-        for folder in frontier:
-            infos = fs.get_file_info(pafs.FileSelector(folder, recursive=False))
-            driver_files.extend(_info_rows(infos, root_fs_path, prefix))
-            next_frontier.extend(info.path for info in infos if info.type == pafs.FileType.Directory)
-        frontier = next_frontier
-    listed = spark.createDataFrame(driver_files, LISTING_SCHEMA)
-    if frontier:
-        folder_df = spark.createDataFrame([(f,) for f in frontier], "folder STRING")
-        folder_df = folder_df.repartition(max(1, min(len(frontier), target)))
-        listed = listed.unionByName(
-            folder_df.mapInPandas(_list_subtrees(root, root_fs_path, prefix), LISTING_SCHEMA))
-    return listed
+    run = _list_folders(root, root_fs_path, _scheme_prefix(root, root_fs_path), folders_per_task)
+    folders = spark.createDataFrame([(root_fs_path,)], "folder STRING").coalesce(1)
+    rounds = []
+    while True:
+        found = folders.mapInPandas(run, "folder STRING, " + LISTING_SCHEMA).checkpoint(eager=True)
+        rounds.append(found.where(F.col("folder").isNull()).drop("folder"))
+        left = found.where(F.col("folder").isNotNull()).select("folder")
+        count = left.count()
+        if not count:
+            return reduce(DataFrame.unionAll, rounds)
+        folders = left.repartition(math.ceil(count / folders_per_task) if count > folders_per_task else count)
 
 
 def _read_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

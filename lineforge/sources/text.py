@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lineforge.session import stage
+
 LINE_SEP = "\n"
 
 
@@ -40,6 +42,14 @@ def decoded_file_path() -> Column:
     return F.when(F.instr(raw, "%") > 0, decoded).otherwise(raw)
 
 
+def part_order(path: str) -> list[Column]:
+    """Sort columns that put written parts in the order of their numbers, then of their names.
+
+    Part numbers have five digits or more, so names alone misplace the parts from 100,000 on.
+    """
+    return [F.regexp_extract(path, r"/?part-(\d+)[^/]*$", 1).try_cast("bigint").asc_nulls_first(), F.col(path).asc()]
+
+
 def scan_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw text scan of a file, folder (recursively) or glob: one ``value`` row per line."""
     reader = (spark.read.format("text")
@@ -168,9 +178,9 @@ def offsets_of_selected_lines(spark: SparkSession, path: str | list[str], select
         F.when(selected, line).alias("line"),
     )
     walked = narrow.mapInPandas(_walk_splits(emit_all=False), _WALK_SCHEMA).checkpoint(eager=True)
-    starts = _split_starts(walked.where(F.col("_kind") == _SPLIT))
+    starts = stage(_split_starts(walked.where(F.col("_kind") == _SPLIT)), "split-starts")
     lines = walked.where(F.col("_kind") == _LINE)
-    return (lines.join(F.broadcast(starts), SPLIT_KEYS)
+    return (lines.join(starts, SPLIT_KEYS)
             .select("path", (F.col("_start") + F.col("_bytes")).alias("offset"), "line"))
 
 
@@ -180,9 +190,9 @@ def line_offsets(scanned: DataFrame, line: Column) -> DataFrame:
     ``scanned`` must be rows straight from a text scan with columns ``path``
     (decoded file URI), ``split_start`` and ``value``, in scan order.  Each task
     walks its splits in order (no shuffle of the lines); the split totals come
-    from a partial aggregation of a second scan; the resulting table of split
-    starts has one row per input split, a size the driver already holds in its
-    list of splits, so it is broadcast.
+    from a partial aggregation of a second scan.  The resulting table of split
+    starts, one row per input split, is written first, so Spark joins it by its
+    real size.
     """
     keys = _split_keys(F.col("path"))
     nbytes = (F.octet_length("value") + 1).cast("bigint").alias("_nbytes")
@@ -190,8 +200,8 @@ def line_offsets(scanned: DataFrame, line: Column) -> DataFrame:
     walked = narrow.mapInPandas(_walk_splits(emit_all=True), _WALK_SCHEMA).where(F.col("_kind") == _LINE)
     totals = (scanned.select(*keys, "split_start", nbytes)
               .groupBy(*SPLIT_KEYS).agg(F.sum("_nbytes").alias("_bytes")))
-    starts = _split_starts(totals)
-    return (walked.join(F.broadcast(starts), SPLIT_KEYS)
+    starts = stage(_split_starts(totals), "split-starts")
+    return (walked.join(starts, SPLIT_KEYS)
             .select("path", (F.col("_start") + F.col("_bytes")).alias("offset"), "line"))
 
 

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 FORMAT = "lineforge_landed_files"
 FILES_SCHEMA = "path STRING, modified TIMESTAMP, length BIGINT, content BINARY"
 FILES_PER_PARTITION = 64
+TEMP_SUFFIX = ".lineforge-partial"  # files still being written by this library's file writers
 
 
 def _fs(uri: str):
@@ -83,7 +84,8 @@ class _LandedFilesReader(DataSourceStreamReader):
         fs, base = _fs(self.root)
         root = base.rstrip("/")
         infos = fs.get_file_info(pafs.FileSelector(root, recursive=True, allow_not_found=True))
-        return sorted(info.path[len(root):] for info in infos if info.type == pafs.FileType.File)
+        return sorted(info.path[len(root):] for info in infos
+                      if info.type == pafs.FileType.File and not info.base_name.endswith(TEMP_SUFFIX))
 
     def initialOffset(self) -> dict:
         return {"files": 0}
@@ -119,7 +121,7 @@ class _LandedFilesReader(DataSourceStreamReader):
         for rel in partition.value["paths"]:
             info = fs.get_file_info(root + rel)
             if info.type != pafs.FileType.File:
-                continue
+                raise FileNotFoundError(f"{root + rel} was discovered but is gone; the stream stops so that no file is lost unseen")
             with fs.open_input_stream(root + rel) as stream:
                 data = stream.readall()
             modified = datetime.datetime.fromtimestamp(info.mtime_ns // 1000 / 1e6, tz=datetime.timezone.utc)

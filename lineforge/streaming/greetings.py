@@ -4,7 +4,8 @@ The log is read with Structured Streaming's file source and each call is
 answered by the same projection as the batch job.  The answers go to a Parquet
 file sink whose commit log, together with the query checkpoint, makes the output
 exactly once across restarts.  The projection keeps no state, so late calls are
-answered like any other and nothing is dropped.
+answered like any other and nothing is dropped.  Log files are read whatever their
+modification time.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lineforge.plans.greetings import answer_calls
+from lineforge.streaming import ANY_AGE
 
 CALL_SCHEMA = "call_id BIGINT, name STRING, called_at TIMESTAMP, arrived_at TIMESTAMP"
 
 
 def call_stream(spark: SparkSession, log_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The call log landing as Parquet files under ``log_dir``, read as a stream."""
-    reader = spark.readStream.schema(CALL_SCHEMA)
+    reader = spark.readStream.schema(CALL_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(log_dir)

@@ -1,12 +1,13 @@
 import hashlib
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lineforge.plans.transfer import export_files, file_digests, ingest_files, read_ingested, upload_files, verify_roundtrip
-from lineforge.sinks.files import TEMP_SUFFIX
-from lineforge.sources.files import list_files, read_files
+from lineforge.sinks.files import TEMP_SUFFIX, remove_leftovers, temp_name
+from lineforge.sources.files import filesystem, list_files, read_files
 
 # Made-up file contents covering the awkward cases: CRLF, a byte-order mark, NUL and 0xFF bytes.
 FILES = {
@@ -85,7 +86,7 @@ def test_upload_replaces_same_paths_and_keeps_others(spark, tree, tmp, make_file
     assert open(target + "/other/keep.txt", "rb").read() == b"keep me"
 
 
-def test_upload_rerun_clears_partial_temporary_files(spark, tree, tmp, make_file):
+def test_partial_files_of_a_killed_upload_are_not_data(spark, tree, tmp, make_file):
     target = os.path.join(tmp, "dst")
     # What a stopped attempt leaves: a half-written temporary file beside its target.
     make_file(target, f"/b/c/.blob.bin{TEMP_SUFFIX}", b"\x00\x01")
@@ -106,3 +107,40 @@ def test_fingerprints_stream_every_file(spark, tree):
     got = sorted((r.path, r.n_bytes, r.md5, r.sha256) for r in file_fingerprints(spark, tree).collect())
     assert got == sorted((p, len(d), hashlib.md5(d).hexdigest(), hashlib.sha256(d).hexdigest())
                          for p, d in FILES.items())
+
+
+def test_overlapping_attempts_leave_exact_bytes_and_no_temporary_file(tmp):
+    from lineforge.sinks.files import _write_rows
+
+    batch = pd.DataFrame({"path": ["/a.bin"], "content": [b"x" * 100_000]})
+    first, second = (_write_rows(tmp, False, "run")(iter([batch])) for _ in range(2))
+    tmp_names = {temp_name(f"{tmp}/a.bin", "run") for _ in range(2)}
+    assert len(tmp_names) == 2
+    next(first)
+    next(second)
+    second.close()
+    assert os.listdir(tmp) == ["a.bin"]
+    with open(f"{tmp}/a.bin", "rb") as fh:
+        assert fh.read() == b"x" * 100_000
+
+
+def test_leftovers_of_this_run_are_removed_and_others_stay(spark, tmp, make_file):
+    mine, other = f".run1-abc{TEMP_SUFFIX}", f".run2-abc{TEMP_SUFFIX}"
+    for name in (mine, other, "a.bin"):
+        make_file(tmp, f"x/{name}", b"1")
+    remove_leftovers(spark.createDataFrame([("/x/a.bin",)], "path string"), tmp, "run1")
+    assert sorted(os.listdir(f"{tmp}/x")) == sorted([other, "a.bin"])
+
+
+def test_a_deep_chain_of_folders_is_listed_by_several_tasks(spark, tmp, make_file):
+    for i in range(12):
+        make_file(tmp, f"tree/a/b/c/d/f{i}/x.txt", b"1")
+    listed = list_files(spark, f"{tmp}/tree", folders_per_task=4)
+    assert listed.count() == 12
+    tasks = listed.select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
+
+
+def test_hadoop_names_of_s3_are_understood():
+    system, path = filesystem("s3a://bucket/key?region=eu-west-1")
+    assert (system.type_name, path) == ("s3", "bucket/key")

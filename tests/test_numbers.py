@@ -11,6 +11,7 @@ VALID = [
     ("-0\t0", (0, 0)),
     ("9223372036854775807\t-9223372036854775808", (9223372036854775807, -9223372036854775808)),
     ("٣\t1", (3, 1)),            # Arabic-Indic digit three
+    ("\U0001D7D9\t\U0001E953", (1, 3)),  # digits beyond the Basic Multilingual Plane
     ("１２\t-٥", (12, -5)),  # full-width one, two; Arabic-Indic five
 ]
 INVALID = ["", "1", "1\t", "\t1", "1\t\t2", " 1\t2", "1\t2 ", "1 2", "1.0\t2", '"1"\t2', "k\tv",

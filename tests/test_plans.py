@@ -3,6 +3,7 @@
 import re
 
 from lineforge.functions.columns import first_column_int
+from lineforge.operators.sorting import bucket_sort
 from lineforge.plans.sort_job import sorted_pairs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF")
@@ -22,9 +23,9 @@ def test_strict_sort_has_one_exchange_and_no_python(spark, tmp, make_file):
     assert [(r.k, r.v) for r in df.collect()] == [(1, 2), (3, 1)]
 
 
-def test_bucketed_layout_has_one_exchange(spark, tmp, make_file):
-    make_file(tmp, "in/a.tsv", b"3\t1\n1\t2\n")
-    text = plan_text(sorted_pairs(spark, f"{tmp}/in", layout="bucketed", num_files=4))
+def test_bucket_sort_has_one_exchange(spark):
+    pairs = spark.createDataFrame([(3, 1), (1, 2)], "k bigint, v bigint")
+    text = plan_text(bucket_sort(pairs, 4))
     assert text.count("Exchange") == 1
     assert not any(node in text for node in PYTHON_NODES)
 

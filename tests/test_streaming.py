@@ -1,5 +1,9 @@
 import hashlib
 import os
+import time
+
+import pytest
+from pyspark.sql.datasource import InputPartition
 import shutil
 
 from lineforge.streaming.file_ingest import file_table_digests, ingest_new_files
@@ -110,3 +114,32 @@ def test_file_stream_delivers_every_file_once(spark, tmp, make_file):
     rows = spark.read.parquet(table).collect()
     got = sorted((r.path, r.length, hashlib.md5(bytes(r.content)).hexdigest()) for r in rows)
     assert got == sorted((p, len(d), hashlib.md5(d).hexdigest()) for p, d in files.items())
+
+
+def test_streams_read_files_of_any_age(spark, tmp, make_file):
+    from lineforge.streaming.greetings import read_answers, start_greeting_stream
+    from lineforge.streaming.pair_ingest import read_ingested_pairs, start_pair_ingest
+
+    now = time.time()
+    for i, stamp in enumerate((now, now - 30 * 86400, 0)):
+        path = make_file(tmp, f"pairs/{i}.tsv", f"{i}\t1\n".encode())
+        os.utime(path, (stamp, stamp))
+        start_pair_ingest(spark, f"{tmp}/pairs", f"{tmp}/out", f"{tmp}/ckpt1").awaitTermination()
+        calls = f"{tmp}/staged{i}"
+        spark.createDataFrame([(i, "Ana", None, None)], "call_id long, name string, called_at timestamp, arrived_at timestamp") \
+            .coalesce(1).write.parquet(calls)
+        part = next(name for name in os.listdir(calls) if name.startswith("part-"))
+        os.makedirs(f"{tmp}/calls", exist_ok=True)
+        os.utime(f"{calls}/{part}", (stamp, stamp))
+        os.replace(f"{calls}/{part}", f"{tmp}/calls/{i}.parquet")
+        start_greeting_stream(spark, f"{tmp}/calls", f"{tmp}/answers", f"{tmp}/ckpt2").awaitTermination()
+    assert sorted(r.k for r in read_ingested_pairs(spark, f"{tmp}/out").collect()) == [0, 1, 2]
+    assert sorted(r.call_id for r in read_answers(spark, f"{tmp}/answers").collect()) == [0, 1, 2]
+
+
+def test_a_discovered_file_that_vanished_stops_the_stream(tmp):
+    from lineforge.streaming.file_stream import LandedFiles
+
+    reader = LandedFiles({"path": tmp, "discoveryLog": f"{tmp}/log"}).streamReader(None)
+    with pytest.raises(FileNotFoundError):
+        list(reader.read(InputPartition({"root": tmp, "paths": ["/gone.txt"]})))

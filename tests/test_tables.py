@@ -47,3 +47,14 @@ def test_catalog_table_job_with_dotted_column(spark, tmp):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     warehouse_first_column_job(spark, "test_dotted", f"{tmp}/out")
     assert sorted(r.c1 for r in read_first_column_output(spark, f"{tmp}/out").collect()) == [0, 3]
+
+
+def test_first_column_refuses_the_tables_own_location(spark, tmp):
+    spark.range(3).write.parquet(f"{tmp}/t")
+    spark.catalog.createTable("guarded_table", path=f"{tmp}/t", source="parquet")
+    try:
+        with pytest.raises(ValueError):
+            warehouse_first_column_job(spark, "guarded_table", f"{tmp}/t")
+        assert spark.table("guarded_table").count() == 3
+    finally:
+        spark.sql("DROP TABLE guarded_table")
