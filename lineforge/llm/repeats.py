@@ -34,8 +34,8 @@ from lineforge.llm.staging import stage, utf8_values
 
 LENGTH = 400
 # Text that one suffix array covers, and the slices of one anchor that it may hold.
-ARRAY_BYTES = 1 << 20
-MOST_SLICES = 4000
+ARRAY_BYTES = 1 << 18
+MOST_SLICES = 1000
 
 ROW = ["doc_id", "mark"]
 
@@ -90,26 +90,26 @@ class SuffixArray:
     def __init__(self, texts: list[bytes]):
         lengths = np.array([len(t) + 1 for t in texts])
         ends = np.cumsum(lengths)
-        symbols = np.zeros(ends[-1], np.int64)
+        symbols = np.zeros(ends[-1], np.int32)
         inside = np.ones(ends[-1], bool)
         inside[ends - 1] = False
-        symbols[inside] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
-        self.text_of = np.repeat(np.arange(len(texts)), lengths)
-        self.offset = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
-        self.left = np.repeat(ends, lengths) - 1 - np.arange(ends[-1])  # bytes up to the text's end
+        symbols[inside] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int32) + 1
+        self.text_of = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+        places = np.arange(ends[-1], dtype=np.int32)
+        self.offset = places - np.repeat((ends - lengths).astype(np.int32), lengths)
+        self.left = np.repeat(ends.astype(np.int32), lengths) - 1 - places  # bytes up to the text's end
         # A text's first byte has an unknown one before it, different from all others.
-        self.before = np.where(self.offset > 0, np.roll(symbols, 1), -1 - np.arange(ends[-1]))
+        self.before = np.where(self.offset > 0, np.roll(symbols, 1), -1 - places)
 
         # Sort by 1, 2, 4, ... symbols; every rank array also serves the common prefixes.
         ranks, span, longest = [symbols], 1, int(lengths.max())
         while span < longest:
-            following = np.zeros_like(symbols)
-            following[:-span] = ranks[-1][span:] + 1
-            pairs = (ranks[-1] << 32) | following
+            pairs = ranks[-1].astype(np.int64) << 32
+            pairs[:-span] |= ranks[-1][span:] + 1
             order = np.argsort(pairs, kind="stable")
-            ordered = pairs[order]
-            rank = np.empty_like(symbols)
-            rank[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
+            pairs = pairs[order]
+            rank = np.zeros_like(symbols)
+            rank[order[1:]] = np.cumsum(pairs[1:] != pairs[:-1], dtype=np.int32)
             ranks.append(rank)
             span *= 2
         self.order = np.argsort(ranks[-1], kind="stable")
