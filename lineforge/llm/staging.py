@@ -8,18 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lineforge.session import ensure_checkpoint_dir, work_dir
+from lineforge.session import ensure_checkpoint_dir, stage
 
-
-def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and return it read back.
-
-    Every later use reads the files instead of computing the rows again, also after
-    an executor was lost.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["cut_lineage", "row_chunks", "stage", "utf8_values"]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
