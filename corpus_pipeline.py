@@ -21,11 +21,10 @@ REPEATED_BYTES = 250
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the adaptive quality rules of their language and source.
 
-    The statistics are computed twice, for the limits and for the verdicts: that costs less
-    than a second copy of all texts on disk.
+    The rated rows are staged: both the limits and the verdicts need the statistics.
     """
     rows = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
-    rated = quality_rules.with_text_stats(rows).drop("text")
+    rated = stage(quality_rules.with_text_stats(rows).drop("text"), "rated-documents")
     return quality_rules.judge(rated).where("kept").select("row.*")
 
 
