@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lineforge.llm import byte_bpe, phrase_index, quality_rules, repeats, simhash
 from lineforge.llm.jobs import ranks_path, read
 from lineforge.llm.staging import stage
+from lineforge.llm.text_stats import computed_once, with_text_stats
 
 # About 50 words: shorter repeats are idiom, longer ones are copied passages.
 REPEATED_BYTES = 250
@@ -21,11 +22,10 @@ REPEATED_BYTES = 250
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the adaptive quality rules of their language and source.
 
-    The rated rows are staged: both the limits and the verdicts need the statistics.
+    The texts are measured twice, for the limits and for the verdicts, so no copy of them is stored.
     """
     rows = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
-    rated = stage(quality_rules.with_text_stats(rows).drop("text"), "rated-documents")
-    return quality_rules.judge(rated).where("kept").select("row.*")
+    return quality_rules.judge(computed_once(with_text_stats(rows).drop("text"))).where("kept").select("row.*")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

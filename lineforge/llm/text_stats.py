@@ -73,3 +73,8 @@ def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
             full_lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept)))).otherwise(F.lit(0)).cast("long"),
         "n_repeat_words": repeated.cast("long"),
     }).drop("__found", "__one", "__two", "__four", "__windows")
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` with its columns computed before any later filter, which would otherwise repeat their expressions."""
+    return df.select(F.explode(F.array(F.struct("*"))).alias("computed")).select("computed.*")
