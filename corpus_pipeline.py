@@ -7,7 +7,7 @@ table on, so a lost executor never repeats more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.llm import byte_bpe, phrase_index, quality_rules, repeats, simhash
@@ -28,10 +28,23 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality_rules.judge(computed_once(with_text_stats(rows).drop("text"))).where("kept").select("row.*")
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, since ids may be missing or repeated; rows without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near copies the document with the smallest id."""
-    extra = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stage(extra, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """Of every group of near copies the document with the smallest id, and of a repeated row one."""
+    rows = docs.withColumn("__row", row_key())
+    groups = simhash.near_duplicates(rows, doc_id="__row").groupBy("doc_id", "component_id").agg(F.count(F.lit(1)).alias("n"))
+    found = stage(groups.select(F.col("doc_id").alias("__row"), (F.col("doc_id") != F.col("component_id")).alias("copy"), "n")
+                  .where("copy or n > 1"), "near-copies")
+    kept = rows.join(found.where("copy").select("__row"), "__row", "left_anti")
+    repeated = found.where("not copy").select("__row")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+        kept = kept.join(repeated, "__row", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +57,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no 10-word phrase of a benchmark item."""
-    found = phrase_index.find_phrases(docs, read(spark, sf_dir, "benchmark"))
-    leaks = stage(found.where(F.size("matches") > 0).select("doc_id"), "benchmark-leaks")
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.doc_id), "left_anti")
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))  # ids may be missing or repeated
+    found = phrase_index.find_phrases(rows, read(spark, sf_dir, "benchmark"), doc_id="__row")
+    leaks = stage(found.where(F.size("matches") > 0).select(F.col("doc_id").alias("__row")), "benchmark-leaks")
+    return rows.join(leaks, "__row", "left_anti").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
