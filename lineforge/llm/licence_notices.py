@@ -1,4 +1,9 @@
-"""Wordings of common licences and notices, by SPDX identifier where there is one."""
+"""Wordings of common licences and notices, by SPDX identifier where there is one.
+
+The longer licences are in ``licence_texts``, a file for each.
+"""
+
+from importlib.resources import files
 
 NOTICES = {
     "MIT": [
@@ -52,3 +57,7 @@ NOTICES = {
     ],
     "all rights reserved": ["All rights reserved."],
 }
+
+for _file in sorted((files(__package__) / "licence_texts").iterdir(), key=lambda f: f.name):
+    if _file.name.endswith(".txt"):
+        NOTICES.setdefault(_file.name.removesuffix(".txt"), []).append(_file.read_text(encoding="utf-8"))

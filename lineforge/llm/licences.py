@@ -1,10 +1,10 @@
 """Licence scan: which licence wording a document carries.
 
-A document is compared by parts, its lines, its paragraphs (between blank lines) and the
-whole of it, so both a one-line notice and a full licence text are found.  A part and
-a template are normalised to lower-case words and scored by the Dice coefficient of their
-sets of word pairs.  The coefficient can reach a threshold only if the two sets have similar
-sizes, so parts of any other size are passed over unread.
+Document and templates are read as lower-case words.  Every run of consecutive words is
+compared with every template by the Dice coefficient of their sets of word pairs, so a
+notice inside a sentence is found as well as a licence of many paragraphs inside a longer
+document.  A run can reach a threshold only if it holds most of a template's pairs, so
+templates with too few pairs in the whole document are passed over.
 
 Null and empty texts carry no licence.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -21,12 +22,45 @@ from lineforge.llm.licence_notices import NOTICES
 
 MIN_SCORE = 0.8
 _WORD = re.compile(r"[^\W_]+")
-_BLANK_LINE = re.compile(r"\n[^\S\n]*\n")
 
 
-def word_pairs(text: str) -> set[tuple[str, str]]:
+def word_pairs(text: str) -> list[tuple[str, str]]:
     words = _WORD.findall(text.lower())
-    return set(zip(words, words[1:], strict=False))
+    return list(zip(words, words[1:], strict=False))
+
+
+class PairRuns:
+    """The word pairs of one document, for scoring runs of them."""
+
+    def __init__(self, pairs: list[tuple[str, str]]):
+        self.codes: dict[tuple[str, str], int] = {}
+        self.pairs = np.array([self.codes.setdefault(pair, len(self.codes)) for pair in pairs])
+        # Where each pair stands before and after, if it does.
+        order = np.argsort(self.pairs, kind="stable")
+        again = np.flatnonzero(self.pairs[order[1:]] == self.pairs[order[:-1]])
+        self.before, self.after = np.full(len(pairs), -1), np.full(len(pairs), len(pairs))
+        self.before[order[again + 1]], self.after[order[again]] = order[again], order[again + 1]
+
+    def best_score(self, template: set[tuple[str, str]], most: int) -> float:
+        """The highest Dice coefficient of a run of at most ``most`` different pairs with the template."""
+        held = np.zeros(len(self.codes), bool)
+        held[[self.codes[pair] for pair in template if pair in self.codes]] = True
+        hits, best = held[self.pairs], 0.0
+        # A best run starts with a pair of the template, and needs that pair only once.
+        for start in np.flatnonzero(hits).tolist():
+            span, last = most + 1, int(self.after[start])
+            while True:
+                end = min(start + span, last)
+                new = self.before[start:end] < start
+                size = np.cumsum(new)
+                if end == last or size[-1] > most:
+                    break
+                span *= 2
+            common = np.cumsum(new & hits[start:end])
+            best = max(best, float((2 * common / (size + len(template))).max()))
+            if best == 1:
+                break
+        return best
 
 
 class Templates:
@@ -35,36 +69,30 @@ class Templates:
     def __init__(self, notices: dict[str, list[str]], min_score: float):
         self.min_score = min_score
         self.names = [name for name, texts in notices.items() for _ in texts]
-        sets = [word_pairs(text) for texts in notices.values() for text in texts]
-        self.sizes = [len(s) for s in sets]
+        self.sets = [set(word_pairs(text)) for texts in notices.values() for text in texts]
         self.holders: dict[tuple[str, str], list[int]] = {}
-        for i, pairs in enumerate(sets):
+        for i, pairs in enumerate(self.sets):
             for pair in pairs:
                 self.holders.setdefault(pair, []).append(i)
-        # Dice = 2c / (a + b) with c <= min(a, b) bounds the ratio of the sizes.
+        # Dice = 2c / (a + b) with c <= min(a, b) bounds both the common pairs and the size of a run.
         reach = (2 - min_score) / min_score
-        self.least, self.most = min(self.sizes) / reach, max(self.sizes) * reach
-        self.reach = reach
-
-    def best(self, part: str) -> tuple[float, str] | None:
-        """The best score of at least the threshold, and its licence."""
-        if len(part) < 2 * self.least:  # n pairs take n + 1 words and n gaps
-            return None
-        pairs = word_pairs(part)
-        size = len(pairs)
-        if not self.least <= size <= self.most:
-            return None
-        common: dict[int, int] = {}
-        for pair in pairs:
-            for i in self.holders.get(pair, ()):
-                common[i] = common.get(i, 0) + 1
-        scores = [(2 * n / (size + self.sizes[i]), self.names[i]) for i, n in common.items()
-                  if size <= self.sizes[i] * self.reach and self.sizes[i] <= size * self.reach]
-        return max((s for s in scores if s[0] >= self.min_score), default=None, key=lambda s: (s[0], s[1]))
-
-
-def parts(text: str) -> set[str]:
-    return {*text.split("\n"), *_BLANK_LINE.split(text), text}
+        self.least = [len(s) / reach - 1e-6 for s in self.sets]
+        self.most = [int(len(s) * reach + 1e-6) for s in self.sets]
+
+    def scores(self, text: str) -> dict[str, float]:
+        """The licences of a text that reach the threshold, with their best scores."""
+        pairs = word_pairs(text)
+        common = [0] * len(self.sets)
+        for pair in self.holders.keys() & set(pairs):
+            for i in self.holders[pair]:
+                common[i] += 1
+        found: dict[str, float] = {}
+        near = [i for i, n in enumerate(common) if n and n >= self.least[i]]
+        runs = PairRuns(pairs) if near else None
+        for i in near:
+            if found.get(self.names[i]) != 1 and (score := runs.best_score(self.sets[i], self.most[i])) >= self.min_score:
+                found[self.names[i]] = max(score, found.get(self.names[i], 0))
+        return found
 
 
 def find_licences(docs: DataFrame, notices: dict[str, list[str]] | None = None, min_score: float = MIN_SCORE,
@@ -78,9 +106,7 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] | None = None,
         for batch in batches:
             found = []
             for value in batch.column("text").to_pylist():
-                scores: dict[str, float] = {}
-                for score, name in filter(None, map(templates.best, parts(value or ""))):
-                    scores[name] = max(score, scores.get(name, 0))
+                scores = templates.scores(value or "")
                 found.append([{"licence": n, "score": s} for n, s in sorted(scores.items(), key=lambda x: (-x[1], x[0]))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(found, pa.list_(pa.struct([("licence", pa.string()), ("score", pa.float64())])))],

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
-from samples import TEXTS
+from samples import TEXTS, prose
 
 from lineforge.llm import byte_bpe, licences, phrase_index, quality_classifier, quality_rules, simhash
 
@@ -90,3 +90,17 @@ def test_licences(spark):
     rows = [(1, "text\nReleased under the MIT License\nmore text"), (2, "\n".join(licences.NOTICES["ISC"])), (3, None), (4, "the mit")]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: [x.licence for x in r.licences] for r in found} == {1: ["MIT"], 2: ["ISC"], 3: [], 4: []}
+
+
+def test_licences_inside_longer_texts(spark):
+    mit, gpl = licences.NOTICES["MIT"][2], licences.NOTICES["GPL-3.0"][1]
+    parts = mit.replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
+    assert parts.count("\n\n") == 2
+    # Made-up documents around real licence wordings.
+    rows = [(1, f"{prose(51, 900)}\n\nMIT License\n\nCopyright 2020 Acme\n\n{parts}\n\n{prose(52, 900)}"),
+            (2, prose(53, 300) + "\n" + gpl.replace("version. This", "version.\n\nThis") + "\n" + prose(54, 300)),
+            (3, "Copyright 2020 Acme Inc. All rights reserved."), (4, "This project is released under the MIT License."),
+            (5, prose(55, 500) + licences.NOTICES["GPL-3.0"][-1] + prose(56, 500)), (6, "under the mit " * 5000), (7, "all their rights are reserved")]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    best = {r.doc_id: (r.licences[0].licence, r.licences[0].score) if r.licences else None for r in found}
+    assert best == {1: ("MIT", 1), 2: ("GPL-3.0", 1), 3: ("all rights reserved", 1), 4: ("MIT", 1), 5: ("GPL-3.0", 1), 6: None, 7: None}
