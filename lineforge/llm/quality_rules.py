@@ -1,9 +1,10 @@
 """Quality rules whose limits follow the data.
 
 Fixed cutoffs that suit one source reject half of another.  Here every (language, source)
-group sets its own limits: quantile sketches of each measure are built per group, merged
-into sketches per language and over everything for groups too small to judge alone, and a
-document is kept while each measure stays near the middle half of its group.
+group sets its own limits from quantile sketches of each measure, and a document is kept
+while each measure stays near the middle half of its group.  The fewer documents a group
+has, the less is known of its quartiles, so they are moved outwards by their standard
+error; a group is never judged by documents of another.
 
 Null languages and sources form groups of their own.  A document with fewer than 20
 words, or with over 30 per cent of its words in repeated 8-word windows, always fails.
@@ -15,12 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineforge.llm.staging import stage
-from lineforge.llm.text_stats import with_text_stats
+from lineforge.llm.text_stats import let, with_text_stats
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# A group judges alone from this many documents on.
-MIN_GROUP_DOCS = 400
 # How many spreads a measure may lie beyond the quartiles.
 SPREADS = 6.0
 
@@ -52,34 +51,33 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
+def quantile(sketch: str, rank: Column) -> Column:
+    """The quantile of a rank from 0 to 1 that differs by row, between those of whole percents."""
+    percents = F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(i / 100) for i in range(101)]))
+    place = F.least(F.greatest(rank, F.lit(0.0)), F.lit(1.0)) * 100
+    return let(F.struct(percents.alias("values"), F.floor(place).cast("int").alias("i"), (place - F.floor(place)).alias("part")),
+               lambda x: F.get(x["values"], x["i"]) * (1 - x["part"])
+               + F.get(x["values"], F.least(x["i"] + 1, F.lit(100))) * x["part"])
+
+
 def group_limits(rated: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Per (language, source): the lowest and highest accepted value of each measure.
 
-    Only documents that pass the base rules shape the limits.  One sketch is built per
-    group while scanning; the wider sketches are merges of those.
+    Only documents that pass the base rules shape the limits.
     """
-    names = list(MEASURES)
     sketches = (rated.where(~base_failed()).groupBy(F.col(lang).alias("lang"), F.col(source).alias("source"))
                 .agg(F.count(F.lit(1)).alias("n"),
                      *[F.kll_sketch_agg_double(measure).alias(name) for name, measure in measures().items()]))
-    sketches = stage(sketches, "quality-sketches")
-
-    def merged(*keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in names])
-
-    own = sketches.alias("own")
-    wide = merged("lang").alias("wide")
-    full = merged().alias("full")
-    joined = (own.join(wide, F.col("own.lang").eqNullSafe(F.col("wide.lang")))
-              .join(F.broadcast(full)))  # a single row
+    # The share of a sample below the true quartile varies by sqrt(1/4 * 3/4 / n).
+    error = F.sqrt(F.lit(0.1875) / F.col("n"))
+    sketches = sketches.withColumns({f"{name}_{side}": quantile(name, rank) for name in MEASURES
+                                     for side, rank in (("low", 0.25 - error), ("high", 0.75 + error))})
     limits = []
     for name, least in MEASURES.items():
-        sketch = (F.when(F.col("own.n") >= MIN_GROUP_DOCS, F.col(f"own.{name}"))
-                  .when(F.col("wide.n") >= MIN_GROUP_DOCS, F.col(f"wide.{name}")).otherwise(F.col(f"full.{name}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
         reach = SPREADS * F.greatest(high - low, F.lit(least))
         limits.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(name))
-    return joined.select("own.lang", "own.source", F.struct(*limits).alias("limits"))
+    return sketches.select("lang", "source", F.struct(*limits).alias("limits"))
 
 
 def rate_documents(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

@@ -43,7 +43,7 @@ def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the counts below; a column of the same name is replaced.
 
     ``n_words``; ``word_chars`` (characters in words); ``n_symbols`` (of ``#*$%&|<>``);
-    ``n_marks`` (characters that are neither letters, digits nor white space); ``n_lines``;
+    ``n_marks`` (characters other than letters, their accents and vowel signs, digits and white space); ``n_lines``;
     ``n_dup_lines`` (lines with a word that equal an earlier one);
     ``n_repeat_words`` (words inside 8-word windows that occur twice or more).
     """
@@ -52,7 +52,7 @@ def with_text_stats(docs: DataFrame, text: str = "text") -> DataFrame:
         F.filter(F.split(whole, WHITE_SPACE), lambda w: w != "").alias("words"),
         F.split(whole, "\n").alias("lines"),
         F.length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")).alias("symbols"),
-        F.length(F.regexp_replace(whole, r"[\p{L}\p{N}\s]+", "")).alias("marks"),
+        F.length(F.regexp_replace(whole, r"[\p{L}\p{M}\p{N}\s]+", "")).alias("marks"),
     ))
     words, lines = F.col("__found.words"), F.col("__found.lines")
     # Hashes of 1, 2, 4 and 8 consecutive words, each from two of half the length.  Texts

@@ -30,6 +30,19 @@ def test_quality_rules_follow_their_group(spark):
     assert found[900] == (False, False) and found[901] == (True, False) and found[902] == (True, False)
 
 
+def test_quality_rules_judge_no_language_by_others(spark):
+    # Made-up documents: much English, a little Hindi, and a small group of its own kind with one odd text.
+    hindi = "हिन्दी में लिखी हुई किताबें बच्चों की पढ़ाई के लिए बहुत अच्छी होती हैं".split()
+    rows = [(i, " ".join(f"word{(i * 31 + j) % 997}" for j in range(60)), "en", "a") for i in range(500)]
+    rows += [(1000 + i, " ".join(f"{hindi[(i + j * j) % 14]}{hindi[j % 13]}" for j in range(40)), "hi", "a") for i in range(5)]
+    rows += [(2000 + i, " | ".join(f"cell{(i * 31 + j) % 997}" for j in range(60)), "en", "tables") for i in range(60)]
+    rows += [(3000, " ".join(f"{'#' * 40}{j}" for j in range(60)), "en", "tables")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rated = quality_rules.rate_documents(docs).collect()
+    assert [r.doc_id for r in rated if not r.kept] == [3000]
+    assert all(r.n_marks == 0 for r in rated if r.lang == "hi")
+
+
 def test_quality_rules_take_clashing_columns_and_empty_tables(docs):
     assert quality_rules.rate_documents(docs).count() == len(TEXTS)
     assert quality_rules.rate_documents(docs.limit(0)).count() == 0
