@@ -33,8 +33,7 @@ from lineforge.llm.text_stats import WHITE_SPACE
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
-# Bytes of a window's hash that are compared inside a block, beside the 8 of its anchor.
-TAG_BYTES = 5
+TAG_BYTES = 8  # a window's hash, compared inside a block beside that of its anchor
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null id inside tasks, and sorts first as null does
 
@@ -74,7 +73,7 @@ def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
                 count = np.diff(np.r_[first, len(anchors)])
                 parts.append((grams[anchors[first]].view(np.int64), first.astype(np.int32), count,
                               hashes.stretches(first, first + count + window - 1)))
-                tags.append(hashes.windows(window).view(np.uint8).reshape(-1, 8)[:, :TAG_BYTES].tobytes())
+                tags.append(hashes.windows(window))
                 rows.append(np.full(len(first), row, np.int32))
             if parts:
                 anchor, start, count, digest = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -86,7 +85,7 @@ def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
                 known = (doc != doc[source]) | (mark != mark[source]) | (start != start[source])
                 anchor[known] = mixed(mixed(doc.astype(np.uint64)) + start.astype(np.uint64)).view(np.int64)[known]
                 ends = np.concatenate([[0], TAG_BYTES * np.cumsum(count)]).astype(np.int32)
-                packed = pa.BinaryArray.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(tags))])
+                packed = pa.BinaryArray.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(tags))])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor), id_column(doc), pa.array(mark), pa.array(start),
                      pc.if_else(pa.array(known), pa.scalar(b""), packed), pa.array((count + window - 1).astype(np.int32), mask=~known),
@@ -104,13 +103,12 @@ class Windows:
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> Windows:
         lengths = np.array([len(x) for x in batch.column("tags").to_pylist()]) // TAG_BYTES
-        packed = np.zeros((int(lengths.sum()), 8), np.uint8)
-        packed[:, :TAG_BYTES] = np.frombuffer(b"".join(batch.column("tags").to_pylist()), np.uint8).reshape(-1, TAG_BYTES)
+        tags = np.frombuffer(b"".join(batch.column("tags").to_pylist()), np.int64)
         begins = np.repeat(np.cumsum(lengths) - lengths, lengths)
         doc = batch.column("doc_id").fill_null(NO_ID)
         anchor, doc, mark, start = (np.repeat(x.to_numpy(zero_copy_only=False), lengths)
                                     for x in (batch.column("anchor"), doc, batch.column("mark"), batch.column("start")))
-        return cls(anchor, packed.view(np.int64)[:, 0], doc, mark, start + (np.arange(len(begins)) - begins).astype(np.int32))
+        return cls(anchor, tags, doc, mark, start + (np.arange(len(begins)) - begins).astype(np.int32))
 
     def take(self, rows) -> Windows:
         return Windows(*(c[rows] for c in self.columns))
@@ -138,9 +136,10 @@ def factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             held = len(known.columns[0]) if known else 0
             rows = new.after(known) if known else new
             anchor, tag, doc, mark, start = rows.columns
-            block = np.cumsum(np.r_[0, anchor[1:] != anchor[:-1]])
-            _, first, same = np.unique((block << (8 * TAG_BYTES)) | tag, return_index=True, return_inverse=True)
-            source = first[same]
+            order, run_of = runs_of_equals(tag, anchor)  # equals stay in corpus order
+            first = order[np.flatnonzero(np.r_[True, run_of[1:] != run_of[:-1]])]
+            source = np.empty_like(order)
+            source[order] = first[run_of]
             last = first[anchor[first] == anchor[-1]]
             known = rows.take(np.sort(last))
 

@@ -47,6 +47,14 @@ def test_words_of_earlier_sequences_go(docs):
     assert sorted(got) == sorted(want)
 
 
+def test_windows_with_partly_equal_hashes_stay(spark):
+    # Made-up words, chosen so that both texts have one anchor and hashes with the same first 5 bytes.
+    middle = "f1 f2 f3 f4 f5 f6 p3305 of the same old phrase f7 f8 f9 f10 f11 f12"
+    texts = [f"a2762 {middle} b627", f"a2050 {middle} b2821"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert sorted(r.kept_text for r in remove_earlier_sequences(docs).collect()) == sorted(texts)
+
+
 def test_empty_tables(docs):
     nothing = docs.limit(0)
     assert repeats.remove_repeats(nothing).count() == 0
