@@ -9,7 +9,8 @@ The reference is dealt out in blocks.  Each window of words picks an anchor, the
 sequence inside it with the smallest hash, and equal windows pick equal anchors, so a
 block holds the windows around one anchor in the order of the corpus, and a document needs
 only the blocks of its own anchors.  A task streams through its blocks and keeps, of each
-block, the different windows only.
+block, the different windows only.  An anchor with very many windows, such as a common phrase
+in changing surroundings, has no block of its own: its windows are dealt out one by one.
 
 Words are runs of characters other than the six ASCII white-space characters.  Null texts
 have none.  Rows equal in id and text stand at the same place: neither is earlier.
@@ -34,6 +35,9 @@ from lineforge.llm.text_stats import WHITE_SPACE
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
 TAG_BYTES = 8  # a window's hash, compared inside a block beside that of its anchor
+# An anchor with more windows is crowded.  They are counted in the first part of every stretch of text.
+CROWDED_WINDOWS = 1 << 18
+SAMPLE_BYTES, SAMPLE_SHARE = 1 << 16, 16
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null id inside tasks, and sorts first as null does
 
@@ -47,18 +51,53 @@ def id_column(ids: np.ndarray, missing: np.ndarray | bool = False) -> pa.Array:
     return pa.array(ids, mask=(ids == NO_ID) | missing)
 
 
-def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
+def window_anchors(hashes: StretchHashes, words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Load the words and return the runs of windows with one anchor: anchors, first windows and their number."""
+    import xxhash
+
+    hashes.load(np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64))
+    grams = hashes.windows(ANCHOR_WORDS)
+    anchors = window_minima(grams, window - ANCHOR_WORDS + 1)
+    first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+    return grams[anchors[first]].view(np.int64), first.astype(np.int32), np.diff(np.r_[first, len(anchors)])
+
+
+def crowded_anchors(docs: DataFrame, window: int) -> np.ndarray:
+    """Anchors with too many windows for one block, estimated from a sample; few, as each takes a large share of text."""
+    stretch = SAMPLE_BYTES * SAMPLE_SHARE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, begin = StretchHashes(), 0
+        for batch in batches:
+            anchors, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for text in utf8_values(batch.column("text")):
+                end = begin + len(text)
+                for at in range(begin - begin % stretch, end, stretch):
+                    words = text[max(at - begin, 0):max(at + SAMPLE_BYTES - begin, 0)].split()
+                    if len(words) >= window:
+                        anchor, _, count = window_anchors(hashes, words, window)
+                        anchors.append(anchor)
+                        counts.append(count)
+                begin = end
+            anchor, row = np.unique(np.concatenate(anchors), return_inverse=True)
+            n = np.bincount(row, np.concatenate(counts), len(anchor)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(n)], names=["anchor", "n"])
+
+    found = docs.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.array([r.anchor for r in found.where(F.col("n") * SAMPLE_SHARE > CROWDED_WINDOWS).select("anchor").collect()], np.int64)
+
+
+def anchored_windows(docs: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
     """``(anchor, doc_id, mark, start, tags, size, from_doc_id, from_start)``: runs of windows with one anchor.
 
     ``tags`` tells the windows of a run apart.  A run whose like a task has met at an earlier
     place is a factor already: it gets its ``size`` in words, that place and an anchor of
-    its own, so a passage in very many documents doesn't gather in one block.
+    its own, so a passage in very many documents doesn't gather in one block.  Each window of
+    a crowded anchor is a run with an anchor made from its own hash.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
-        hashes, word_hash = StretchHashes(), xxhash.xxh64_intdigest
+        hashes = StretchHashes()
         for batch in batches:
             parts, rows, tags = [], [], []
             doc_ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
@@ -66,18 +105,21 @@ def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
                 words = text.split()
                 if len(words) < window:
                     continue
-                hashes.load(np.array([word_hash(w) for w in words], np.uint64))
-                grams = hashes.windows(ANCHOR_WORDS)
-                anchors = window_minima(grams, window - ANCHOR_WORDS + 1)
-                first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-                count = np.diff(np.r_[first, len(anchors)])
-                parts.append((grams[anchors[first]].view(np.int64), first.astype(np.int32), count,
-                              hashes.stretches(first, first + count + window - 1)))
+                anchor, first, count = window_anchors(hashes, words, window)
+                parts.append((anchor, first, count, hashes.stretches(first, first + count + window - 1)))
                 tags.append(hashes.windows(window))
                 rows.append(np.full(len(first), row, np.int32))
             if parts:
                 anchor, start, count, digest = (np.concatenate(x) for x in zip(*parts, strict=True))
-                at = np.concatenate(rows)
+                at, tag = np.concatenate(rows), np.concatenate(tags)
+                single = np.isin(anchor, crowded)
+                if single.any():
+                    run_of = np.repeat(np.arange(len(count)), np.where(single, count, 1))
+                    nth = np.arange(len(run_of)) - np.searchsorted(run_of, run_of)
+                    anchor, start, digest, at, single = anchor[run_of], start[run_of] + nth.astype(np.int32), digest[run_of], at[run_of], single[run_of]
+                    count = np.where(single, 1, count[run_of])
+                    digest[single] = tag[np.cumsum(count) - 1][single]
+                    anchor[single] = mixed(mixed(anchor.view(np.uint64)) + digest).view(np.int64)[single]
                 doc, mark = doc_ids[at], batch.column("mark").to_numpy()[at]
                 order, run_of = runs_of_equals(start, mark, doc, digest, anchor)
                 source = np.empty_like(order)
@@ -85,7 +127,7 @@ def anchored_windows(docs: DataFrame, window: int) -> DataFrame:
                 known = (doc != doc[source]) | (mark != mark[source]) | (start != start[source])
                 anchor[known] = mixed(mixed(doc.astype(np.uint64)) + start.astype(np.uint64)).view(np.int64)[known]
                 ends = np.concatenate([[0], TAG_BYTES * np.cumsum(count)]).astype(np.int32)
-                packed = pa.BinaryArray.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate(tags))])
+                packed = pa.BinaryArray.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(tag)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor), id_column(doc), pa.array(mark), pa.array(start),
                      pc.if_else(pa.array(known), pa.scalar(b""), packed), pa.array((count + window - 1).astype(np.int32), mask=~known),
@@ -122,7 +164,7 @@ def factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     Factors of neighbouring anchors overlap by ``window - 1`` words, so windows across borders are among them.
     """
-    blocks = anchored_windows(docs, window).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "mark", "start")
+    blocks = anchored_windows(docs, window, crowded_anchors(docs, window)).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "mark", "start")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None  # the different windows of the last block, which may go on

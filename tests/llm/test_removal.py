@@ -4,9 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from samples import TEXTS
+from pyspark.sql import functions as F
+from samples import TEXTS, prose
 
-from lineforge.llm import repeats
+from lineforge.llm import relative_parse, repeats
 from lineforge.llm.relative_parse import remove_earlier_sequences
 
 
@@ -31,7 +32,9 @@ def test_repeated_bytes_go(docs, monkeypatch, most_slices):
     assert sorted(bytes(r.kept_bytes) for r in got.collect()) == sorted(without_repeated_bytes(texts, 100))
 
 
-def test_words_of_earlier_sequences_go(docs):
+@pytest.mark.parametrize("crowded_windows", [1 << 18, 1])
+def test_words_of_earlier_sequences_go(docs, monkeypatch, crowded_windows):
+    monkeypatch.setattr(relative_parse, "CROWDED_WINDOWS", crowded_windows)
     seen, want = {}, []
     for doc_id, text in sorted(TEXTS, key=lambda x: (x[0] is not None, x[0] or 0)):
         if doc_id is None:
@@ -55,6 +58,16 @@ def test_windows_with_partly_equal_hashes_stay(spark):
     assert sorted(r.kept_text for r in remove_earlier_sequences(docs).collect()) == sorted(texts)
 
 
+def test_common_phrases_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(relative_parse, "CROWDED_WINDOWS", 1000)
+    phrase = "p3305 of the same old phrase"  # has a small hash, so windows pick it as anchor
+    docs = spark.createDataFrame([(i, f"{prose(i, 16)} {phrase} {prose(900 + i, 16)}") for i in range(400)], "doc_id long, text string")
+    docs = docs.withColumn("mark", F.hash("text"))
+    crowded = relative_parse.crowded_anchors(docs, 20)
+    windows = relative_parse.anchored_windows(docs, 20, crowded).groupBy("anchor").agg(F.sum(F.octet_length("tags") / 8).alias("n"))
+    assert len(crowded) and windows.agg(F.max("n")).first()[0] < 100
+
+
 def test_empty_tables(docs):
     nothing = docs.limit(0)
     assert repeats.remove_repeats(nothing).count() == 0
