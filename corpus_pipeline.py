@@ -15,8 +15,10 @@ from lineforge.llm.jobs import ranks_path, read
 from lineforge.llm.staging import stage
 from lineforge.llm.text_stats import computed_once, with_text_stats
 
-# About 50 words: shorter repeats are idiom, longer ones are copied passages.
-REPEATED_BYTES = 250
+# Shorter repeats are idiom, longer ones are copied passages.
+PASSAGE_WORDS = 51
+# The least that so many words take: a letter each and the gaps between them.
+PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages they share; a character cut in two goes as a whole."""
-    cut = repeats.remove_repeats(docs, REPEATED_BYTES)
+    cut = repeats.remove_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
     left = F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", "")
     text = F.when(F.size("removed_spans") > 0, left).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from lineforge.llm.rolling import BYTE_VALUES, StretchHashes, mixed, runs_of_equals, window_minima
 from lineforge.llm.staging import stage, utf8_values
+from lineforge.llm.text_stats import WHITE_SPACE
 
 LENGTH = 400
 # Text that one suffix array covers, and the slices of one anchor that it may hold.
@@ -244,9 +245,20 @@ def merged_spans(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), empty, add)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def whole_words(raw: Column, span: Column) -> Column:
+    """Number of words of a text's bytes that lie in a span and are not cut by its ends."""
+    # With the bytes next to the span, a word at an end is whole only if white space separates them.
+    around = F.substring(raw, F.greatest(span["start"], F.lit(1)), span["end"] - span["start"] + F.when(span["start"] > 0, 2).otherwise(1))
+    inner = F.make_valid_utf8(around.cast("string"))
+    inner = F.when(span["start"] > 0, F.regexp_replace(inner, r"\A[^\x20\x09-\x0D]+", "")).otherwise(inner)
+    inner = F.when(span["end"] < F.octet_length(raw), F.regexp_replace(inner, r"[^\x20\x09-\x0D]+\z", "")).otherwise(inner)
+    return F.size(F.filter(F.split(inner, WHITE_SPACE), lambda word: word != ""))
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text", min_words: int = 0) -> DataFrame:
     """``docs`` with ``removed_spans``, the byte spans removed, and ``kept_bytes``, what is left.
 
+    Repeats that overlap or touch form one span; spans with fewer than ``min_words`` whole words stay.
     Columns of these names are replaced.  A text without repeats is kept unchanged.
     """
     marked = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -264,6 +276,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id"
     kept = F.aggregate(pieces, F.lit(b""), lambda done, piece: F.concat(done, piece))
     joined = docs.join(spans, F.col(doc_id).cast("long").eqNullSafe(F.col("__doc_id"))
                        & (F.hash(F.coalesce(F.col(text), F.lit(""))) == F.col("__mark")), "left")
+    if min_words:
+        joined = joined.withColumn("__spans", F.filter(bounds, lambda span: whole_words(raw, span) >= min_words))
     return (joined.withColumn("kept_bytes", F.when(bounds.isNull(), raw).otherwise(kept))
             .withColumn("removed_spans", F.coalesce(bounds, F.array().cast("array<struct<start:int,end:int>>")))
             .drop("__doc_id", "__mark", "__spans"))

@@ -39,6 +39,17 @@ def test_shared_passages_go_and_texts_stay_valid(spark):
     assert cut[2].text == prose(44, 30) and cut[None].text == prose(45, 90)
 
 
+def test_passages_are_measured_in_words(spark):
+    # Made-up passages: 51 short words, 50 short words, and 40 long ones.
+    short, fewer = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
+    long = " ".join(f"longword{i}" for i in range(40))
+    assert len(short) < 250 < len(long)
+    rows = [(2 * n + i, f"{prose(60 + 2 * n + i, 30)} {part} {prose(80 + 2 * n + i, 30)}") for n, part in enumerate((short, fewer, long)) for i in (0, 1)]
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, table(spark, rows), "").collect()}
+    assert all(short not in cut[i] and len(cut[i]) < len(rows[i][1]) - len(short) + 1 for i in (0, 1))
+    assert all(cut[i] == rows[i][1] for i in range(2, 6))
+
+
 def test_whole_run_keeps_clean_documents_and_their_tokens(spark, tmp_path, ranks_path):
     rows = [(i, prose(100 + i, 120)) for i in range(30)] + [(90, prose(100, 120)), (91, "too short"), (92, None)]
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
