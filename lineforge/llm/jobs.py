@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.llm import (byte_bpe, html_text, licences, phrase_index, quality_classifier, quality_rules, relative_parse, repeats,
-                           simhash, warc)
+from lineforge.llm import (byte_bpe, html_text, licences, periodic_runs as runs_of, phrase_index, quality_classifier, quality_rules,
+                           relative_parse, repeats, secrets, simhash, spelling, warc)
 from lineforge.llm.staging import stage
 from lineforge.session import work_dir
 
@@ -110,3 +110,35 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts by kind, a digest of those that match a pattern, and all spans."""
+    docs = read(spark, data_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_strings(docs)))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    matched = F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select("doc_id", *(count(kind) for kind in secrets.PATTERNS), F.sha2(joined(matched), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's longest run of repeating words, and digests of all runs and of the text without repeats."""
+    found = runs_of.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("s"), (-r["period"]).alias("p"), r.alias("run"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest["run"].alias("longest"),
+                        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every longer word that occurs twice or more, with the more frequent spelling it is a variant of."""
+    return spelling.group_spellings(docs).select("word", "form", "root", "n", "n_near", "form_n")
