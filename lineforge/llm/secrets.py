@@ -33,7 +33,7 @@ KINDS = [*PATTERNS, RANDOM]
 
 # Strings that the models judge, and the least log-likelihood ratio of a random one.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-LEAST_RATIO = 12.0
+LEAST_RATIO = 20.0
 # How many steps the frequencies of single characters count for.
 PRIOR_STEPS = 5.0
 
@@ -65,7 +65,8 @@ def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     """Training strings ``(text, random)``, one pair of rows per document.
 
     Random strings are the secrets that the patterns find and the digest of each text, which
-    looks like a key; ordinary ones are all the rest of the text.
+    looks like a key.  Ordinary ones are the rest of the text without the long strings that are
+    still to be judged.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_chunks(batches, "__text", CHUNK_BYTES):
@@ -76,7 +77,7 @@ def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
                     secrets.append(re.split(r"[:=\"'\x20]", whole[start:end])[-1])
                     rest.append(whole[at:max(at, start)])
                     at = max(at, end)
-                texts += [" ".join(secrets), " ".join([*rest, whole[at:]])]
+                texts += [" ".join(secrets), CANDIDATE.sub(" ", " ".join([*rest, whole[at:]]))]
                 labels += [True, False]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(labels)], names=["text", "random"])
 
