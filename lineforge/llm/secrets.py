@@ -65,9 +65,12 @@ def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     """Training strings ``(text, random)``, one pair of rows per document.
 
     Random strings are the secrets that the patterns find and the digest of each text, which
-    looks like a key.  Ordinary ones are the rest of the text without the long strings that are
-    still to be judged.
+    looks like a key.  Ordinary ones are the rest of the text, without long strings that mix
+    letters and digits: these may be secrets too.
     """
+    def undecided_out(m: re.Match) -> str:
+        return " " if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) else m[0]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_chunks(batches, "__text", CHUNK_BYTES):
             texts, labels = [], []
@@ -77,7 +80,7 @@ def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
                     secrets.append(re.split(r"[:=\"'\x20]", whole[start:end])[-1])
                     rest.append(whole[at:max(at, start)])
                     at = max(at, end)
-                texts += [" ".join(secrets), CANDIDATE.sub(" ", " ".join([*rest, whole[at:]]))]
+                texts += [" ".join(secrets), CANDIDATE.sub(undecided_out, " ".join([*rest, whole[at:]]))]
                 labels += [True, False]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(labels)], names=["text", "random"])
 
