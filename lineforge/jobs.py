@@ -33,6 +33,7 @@ from lineforge.plans.transfer import export_files
 from lineforge.sinks.text import write_lines, write_pairs
 from lineforge.sources.files import file_fingerprints
 from lineforge.sources.paths import check_disjoint
+from lineforge.sources.sorted_parts import stored_values
 from lineforge.session import stage, work_dir
 
 BUCKETS = 4
@@ -150,8 +151,7 @@ def sorted_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value stored under each key of a new delivery; keys the sorted output lacks have a null value."""
     target = output_dir(spark, data_dir, "sorted", "pair_lines")
     write_pairs(sort_by_key_of(_pairs(spark, data_dir), tie=F.col("line_id")), target)
-    stored = _read_pairs_back(spark, target).select("k", "v")
     # A byte-order mark at the start of a file is not part of its first line.
     marked = (F.col("offset") == 0) & F.col("line").startswith("\ufeff")
     lines = table(spark, data_dir, "new_pair_lines").select(F.when(marked, F.substring("line", 2, 1 << 30)).otherwise(F.col("line")).alias("line"))
-    return valid_pairs(lines).select("k").distinct().join(stored, "k", "left")
+    return stored_values(spark, target, valid_pairs(lines))

@@ -5,6 +5,8 @@
 * :func:`export_files`: every row of such a table back out as a file at its path.
 * :func:`upload_files`: copy a folder tree into storage under the same relative
   paths, replacing files at those paths and leaving other files alone.
+* :func:`store_chunks` and :func:`restore_chunks`: the same through a table of numbered
+  chunks, for files of any size.
 * :func:`verify_roundtrip`: ingest, export to a second folder and compare each
   exported file with its source.
 
@@ -18,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.sinks.files import copy_files, write_files
-from lineforge.sources.files import file_fingerprints, read_files
+from lineforge.sinks.files import copy_files, write_chunked_files, write_files
+from lineforge.sources.files import file_fingerprints, read_file_chunks, read_files
 from lineforge.sources.paths import check_disjoint
 
 
@@ -45,6 +47,21 @@ def export_files(files: DataFrame, target: str) -> DataFrame:
     return write_files(files, target)
 
 
+def store_chunks(spark: SparkSession, source: str, target: str, chunk_bytes: int = 64 << 20) -> None:
+    """Write every file under ``source`` as chunks into a Parquet table at ``target`` (replacing it)."""
+    check_disjoint(spark, source, target)
+    read_file_chunks(spark, source, chunk_bytes).write.mode("overwrite").parquet(target)
+
+
+def restore_chunks(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """Write the files of a chunk table under ``target``; returns ``(path, n_bytes, md5)``.
+
+    Fails on a missing or doubled chunk instead of writing a wrong file.
+    """
+    check_disjoint(spark, table, target)
+    return write_chunked_files(spark.read.parquet(table), target)
+
+
 def upload_files(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy the tree under ``source`` into ``target``; returns ``(path, n_bytes, md5)`` copied."""
     return copy_files(spark, source, target)

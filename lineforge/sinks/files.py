@@ -1,12 +1,11 @@
 """Writing files at their own relative paths, byte for byte.
 
-Each file is written to a temporary name beside its target and then renamed over
-it, so a reader never sees a half-written target and a stopped job leaves no
-truncated file at a target path.  Every attempt has a temporary name of its own, so
-attempts at the same file that overlap (speculative tasks, or one that lives on after
-its task was given up) cannot mix their bytes.  When all files are written, temporary
-files that such attempts of this run left behind are removed.  Those of a run that was
-killed stay, and the library's listings pass over them.
+Each file is written to a folder of this run beside the target root and then renamed to its
+place, so a reader never sees a half-written target and a stopped job leaves no truncated or
+temporary file under the root.  Every attempt has a temporary name of its own, so attempts at
+the same file that overlap (speculative tasks, or one that lives on after its task was given
+up) cannot mix their bytes.  The run's folder goes when the run ends, also when it fails.
+Only a run that is killed leaves its folder behind, outside the root.
 """
 
 from __future__ import annotations
@@ -14,38 +13,29 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lineforge.sources.files import TEMP_SUFFIX, filesystem, list_files, spread_by_size
+from lineforge.sources.files import filesystem, list_files, spread_by_size
 
 RESULT_SCHEMA = "path STRING, n_bytes BIGINT, md5 STRING"
 COPY_CHUNK = 8 * 1024 * 1024
 
 
-def temp_name(target_fs_path: str, run_id: str) -> str:
-    """A new temporary name for one attempt at a target (same folder, hidden name)."""
-    return posixpath.join(posixpath.dirname(target_fs_path), f".{run_id}-{uuid.uuid4().hex}{TEMP_SUFFIX}")
-
-
-def remove_leftovers(written: DataFrame, root: str, run_id: str) -> None:
-    """Remove temporary files of this run from the folders that it wrote to."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        for batch in batches:
-            for rel in batch["folder"]:
-                fs, folder = _target(root, rel)
-                for info in fs.get_file_info(pafs.FileSelector(folder.rstrip("/") or "/")):
-                    if info.base_name.startswith(f".{run_id}-") and info.base_name.endswith(TEMP_SUFFIX):
-                        fs.delete_file(info.path)
-            yield batch.iloc[:0]
-
-    folders = written.select(F.regexp_replace("path", "[^/]*$", "").alias("folder")).distinct()
-    folders.mapInPandas(run, "folder STRING").count()
+@contextmanager
+def incoming_folder(root: str) -> Iterator[Callable[[], str]]:
+    """A new folder beside ``root`` for files being written; gives a function that names one."""
+    fs, root_path = filesystem(root)
+    parent, name = posixpath.split(root_path.rstrip("/"))
+    folder = posixpath.join(parent, f".{name}.incoming-{uuid.uuid4().hex}")
+    fs.create_dir(folder, recursive=True)
+    try:
+        yield lambda: posixpath.join(folder, uuid.uuid4().hex)
+    finally:
+        fs.delete_dir(folder)
 
 
 def _target(root: str, rel: str):
@@ -63,7 +53,7 @@ def _set_mtime(fs, fs_path: str, modified) -> None:
     os.utime(fs_path, (seconds, seconds))
 
 
-def _write_rows(root: str, keep_mtime: bool, run_id: str):
+def _write_rows(root: str, keep_mtime: bool, temp_name: Callable[[], str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         made: set[str] = set()
         for batch in batches:
@@ -75,7 +65,7 @@ def _write_rows(root: str, keep_mtime: bool, run_id: str):
                 if folder not in made:
                     fs.create_dir(folder, recursive=True)
                     made.add(folder)
-                tmp = temp_name(final, run_id)
+                tmp = temp_name()
                 with fs.open_output_stream(tmp) as stream:
                     stream.write(data)
                 if keep_mtime:
@@ -96,13 +86,11 @@ def write_files(df: DataFrame, root: str, keep_mtime: bool = False) -> DataFrame
     ``modified`` column) local targets get that modification time.
     """
     cols = ["path", "content"] + (["modified"] if keep_mtime else [])
-    run_id = uuid.uuid4().hex
-    written = df.select(*cols).mapInPandas(_write_rows(root, keep_mtime, run_id), RESULT_SCHEMA).checkpoint(eager=True)
-    remove_leftovers(written, root, run_id)
-    return written
+    with incoming_folder(root) as temp_name:
+        return df.select(*cols).mapInPandas(_write_rows(root, keep_mtime, temp_name), RESULT_SCHEMA).checkpoint(eager=True)
 
 
-def _copy_rows(target_root: str, run_id: str):
+def _copy_rows(target_root: str, temp_name: Callable[[], str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         made: set[str] = set()
         for batch in batches:
@@ -114,7 +102,7 @@ def _copy_rows(target_root: str, run_id: str):
                 if folder not in made:
                     dst_fs.create_dir(folder, recursive=True)
                     made.add(folder)
-                tmp = temp_name(final, run_id)
+                tmp = temp_name()
                 digest, size = hashlib.md5(), 0
                 with src_fs.open_input_stream(src_path) as reader, dst_fs.open_output_stream(tmp) as writer:
                     while True:
@@ -141,7 +129,45 @@ def copy_files(spark: SparkSession, source_root: str, target_root: str) -> DataF
 
     check_disjoint(spark, source_root, target_root)
     listing = spread_by_size(spark, list_files(spark, source_root))
-    run_id = uuid.uuid4().hex
-    copied = listing.mapInPandas(_copy_rows(target_root, run_id), RESULT_SCHEMA).checkpoint(eager=True)
-    remove_leftovers(copied, target_root, run_id)
-    return copied
+    with incoming_folder(target_root) as temp_name:
+        return listing.mapInPandas(_copy_rows(target_root, temp_name), RESULT_SCHEMA).checkpoint(eager=True)
+
+
+def _write_chunks(root: str, temp_name: Callable[[], str]):
+    """Writes files from their chunks, which arrive sorted by path and number."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        path = None
+        for batch in batches:
+            out = []
+            for row in batch.itertuples(index=False):
+                if path is None:
+                    path, expected, size, digest, tmp = row.path, 0, 0, hashlib.md5(), temp_name()
+                    fs, final = _target(root, path)
+                    stream = fs.open_output_stream(tmp)
+                if row.path != path or row.chunk != expected or row.chunk >= row.n_chunks:
+                    raise ValueError(f"{path} lacks chunk {expected} or has a chunk twice")
+                content = bytes(row.content)
+                stream.write(content)
+                digest.update(content)
+                size, expected = size + len(content), expected + 1
+                if expected == row.n_chunks:
+                    stream.close()
+                    fs.create_dir(posixpath.dirname(final), recursive=True)
+                    fs.move(tmp, final)
+                    out.append((path, size, digest.hexdigest()))
+                    path = None
+            yield pd.DataFrame(out, columns=["path", "n_bytes", "md5"])
+        if path is not None:
+            raise ValueError(f"{path} lacks chunk {expected}")
+    return run
+
+
+def write_chunked_files(chunks: DataFrame, root: str) -> DataFrame:
+    """Write files from ``(path, chunk, n_chunks, content)`` rows; returns ``(path, n_bytes, md5)``.
+
+    A missing or doubled chunk fails the job, and that file is not written.  One task writes a
+    file, chunk by chunk, so files may be larger than its memory.
+    """
+    ordered = chunks.select("path", "chunk", "n_chunks", "content").repartition("path").sortWithinPartitions("path", "chunk")
+    with incoming_folder(root) as temp_name:
+        return ordered.mapInPandas(_write_chunks(root, temp_name), RESULT_SCHEMA).checkpoint(eager=True)

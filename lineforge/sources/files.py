@@ -30,9 +30,6 @@ from pyspark.sql import functions as F
 LISTING_SCHEMA = "path STRING, location STRING, length BIGINT, modified TIMESTAMP"
 FILES_SCHEMA = "path STRING, modified TIMESTAMP, length BIGINT, content BINARY"
 
-# Files being written; a job that was killed may leave some, which are not data.
-TEMP_SUFFIX = ".lineforge-partial"
-
 # Target bytes of file content per read task and per Arrow batch.
 BYTES_PER_TASK = 128 * 1024 * 1024
 BYTES_PER_BATCH = 32 * 1024 * 1024
@@ -62,7 +59,7 @@ def _info_rows(infos, root_fs_path: str, scheme_prefix: str) -> list[tuple]:
     rows = []
     root = _root_prefix(root_fs_path)
     for info in infos:
-        if info.type != pafs.FileType.File or info.base_name.endswith(TEMP_SUFFIX):
+        if info.type != pafs.FileType.File:
             continue
         rel = info.path[len(root):] if info.path.startswith(root + "/") else "/" + info.path.lstrip("/")
         mtime = (pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC").to_pydatetime()
@@ -210,3 +207,43 @@ def _relative_to(path, root_uri: str):
     return (F.when(path.startswith(root + "/"), path.substr(len(root) + 1, 1 << 30))
             .when(path.startswith("file://" + bare + "/"), path.substr(len("file://" + bare) + 1, 1 << 30))
             .otherwise(path))
+
+
+CHUNKS_SCHEMA = "path STRING, chunk BIGINT, n_chunks BIGINT, content BINARY"
+
+
+def _read_chunks(chunk_bytes: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                fs, fs_path = filesystem(row.location)
+                with fs.open_input_file(fs_path) as file:
+                    out, size = [], 0
+                    for chunk in range(row.first, row.end):
+                        data = file.read_at(min(chunk_bytes, row.length - chunk * chunk_bytes), chunk * chunk_bytes) if row.length else b""
+                        out.append((row.path, chunk, row.n_chunks, data))
+                        size += len(data)
+                        if size >= BYTES_PER_BATCH or len(out) >= CHUNKS_PER_BATCH:
+                            yield pd.DataFrame(out, columns=["path", "chunk", "n_chunks", "content"])
+                            out, size = [], 0
+                yield pd.DataFrame(out, columns=["path", "chunk", "n_chunks", "content"])
+    return run
+
+
+CHUNKS_PER_BATCH = 10_000
+
+
+def read_file_chunks(spark: SparkSession, root: str, chunk_bytes: int) -> DataFrame:
+    """Every file under ``root`` as numbered chunks: ``path``, ``chunk`` (from 0), ``n_chunks`` and ``content``.
+
+    All chunks of a file but its last have ``chunk_bytes`` bytes; an empty file has one empty
+    chunk.  Stretches of a large file are read by different tasks, so a file may have any size.
+    """
+    n_chunks = F.greatest(F.ceil(F.col("length") / chunk_bytes), F.lit(1)).cast("bigint")
+    per_task = max(BYTES_PER_TASK // chunk_bytes, 1)
+    stretches = list_files(spark, root).select("path", "location", "length", n_chunks.alias("n_chunks")).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_chunks") - 1, F.lit(per_task).cast("bigint"))).alias("first"))
+    ranged = stretches.withColumn("end", F.least(F.col("first") + per_task, F.col("n_chunks")))
+    in_stretch = F.least(F.lit(per_task * chunk_bytes), F.col("length"))
+    spread = spread_by_size(spark, ranged.withColumn("whole", F.col("length")).withColumn("length", in_stretch))
+    return spread.drop("length").withColumnRenamed("whole", "length").mapInPandas(_read_chunks(chunk_bytes), CHUNKS_SCHEMA)

@@ -13,11 +13,17 @@ def _sql_literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
-def _pair_lines_parsed() -> str:
+# Lines of a later delivery, without the byte-order mark that a file may start with.
+MARKED_LINES_SQL = """
+    SELECT path, "offset", CASE WHEN "offset" = 0 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS line
+    FROM new_pair_lines"""
+
+
+def _parsed(table: str) -> str:
     digits, values = _sql_literal(NON_ASCII_DIGITS), _sql_literal(NON_ASCII_DIGIT_VALUES)
     return f"""
     WITH trimmed AS (
-        SELECT path, "offset", line, rtrim(line, chr(9)) AS tr FROM pair_lines
+        SELECT path, "offset", line, rtrim(line, chr(9)) AS tr FROM {table}
     ), fields AS (
         SELECT *,
                CASE WHEN strpos(tr, chr(9)) > 0 THEN translate(split_part(tr, chr(9), 1), {digits}, {values}) END AS f0,
@@ -32,17 +38,29 @@ def _pair_lines_parsed() -> str:
 
 
 # Valid pairs of pair_lines: both leading fields strict 64-bit decimals.
-VALID_PAIRS_SQL = _pair_lines_parsed() + """
+VALID_PAIRS_SQL = _parsed("pair_lines") + """
     SELECT k, v FROM parsed WHERE k IS NOT NULL AND v IS NOT NULL"""
 
 # Invalid lines of pair_lines with their origin.
-INVALID_PAIR_LINES_SQL = _pair_lines_parsed() + """
+INVALID_PAIR_LINES_SQL = _parsed("pair_lines") + """
     SELECT path, "offset", line FROM parsed WHERE k IS NULL OR v IS NULL"""
 
 # Valid pairs ordered by key then value, with their 1-based position.
 SORTED_PAIRS_SQL = f"""
     SELECT k, v, row_number() OVER (ORDER BY k, v) AS pos FROM ({VALID_PAIRS_SQL}) p"""
 
+NEW_VALID_PAIRS_SQL = _parsed(f"({MARKED_LINES_SQL})") + """
+    SELECT k, v FROM parsed WHERE k IS NOT NULL AND v IS NOT NULL"""
+
+# Valid pairs of both deliveries in one order.
+MERGED_PAIRS_SQL = f"""
+    SELECT k, v, row_number() OVER (ORDER BY k, v) AS pos
+    FROM (SELECT * FROM ({VALID_PAIRS_SQL}) a UNION ALL SELECT * FROM ({NEW_VALID_PAIRS_SQL}) b) p"""
+
+# What is stored under each key of the new delivery; v is null where there is nothing.
+STORED_VALUES_SQL = f"""
+    SELECT n.k, p.v FROM (SELECT DISTINCT k FROM ({NEW_VALID_PAIRS_SQL}) d) n LEFT JOIN ({VALID_PAIRS_SQL}) p ON n.k = p.k"""
+
 # Valid pairs in 4 buckets of the low 31 key bits, with the position inside each bucket.
 BUCKETED_PAIRS_SQL = f"""
     SELECT k, v, bucket, row_number() OVER (PARTITION BY bucket ORDER BY k, v) AS pos
@@ -96,4 +114,5 @@ def expected_sql() -> dict[str, str]:
         "tsv_sink": PAIR_TEXT_LINES_SQL,
         "overwrite_output": CALL_LINES_SQL,
         "file_export": FILE_DIGESTS_SQL,
+        "sorted_key_lookup": STORED_VALUES_SQL,
     }

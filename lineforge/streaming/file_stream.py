@@ -19,6 +19,7 @@ list of discovered paths, as Spark's file source keeps its seen-file map.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -27,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 FORMAT = "lineforge_landed_files"
 FILES_SCHEMA = "path STRING, modified TIMESTAMP, length BIGINT, content BINARY"
 FILES_PER_PARTITION = 64
-TEMP_SUFFIX = ".lineforge-partial"  # files still being written by this library's file writers
 
 
 def _fs(uri: str):
@@ -39,7 +39,8 @@ def _fs(uri: str):
         return pafs.LocalFileSystem(), uri
     if uri.startswith("file:") and not uri.startswith("file://"):
         return pafs.LocalFileSystem(), uri[len("file:"):]
-    return pafs.FileSystem.from_uri(uri)
+    # Hadoop's names for S3; Arrow knows the service as s3.
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
 
 
 class LandedFiles(DataSource):
@@ -85,7 +86,7 @@ class _LandedFilesReader(DataSourceStreamReader):
         root = base.rstrip("/")
         infos = fs.get_file_info(pafs.FileSelector(root, recursive=True, allow_not_found=True))
         return sorted(info.path[len(root):] for info in infos
-                      if info.type == pafs.FileType.File and not info.base_name.endswith(TEMP_SUFFIX))
+                      if info.type == pafs.FileType.File)
 
     def initialOffset(self) -> dict:
         return {"files": 0}

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lineforge.plans.transfer import export_files, file_digests, ingest_files, read_ingested, upload_files, verify_roundtrip
-from lineforge.sinks.files import TEMP_SUFFIX, remove_leftovers, temp_name
+from lineforge.plans.transfer import (export_files, file_digests, ingest_files, read_ingested, restore_chunks, store_chunks,
+                                      upload_files, verify_roundtrip)
+from lineforge.sinks.files import incoming_folder, write_chunked_files, write_files
 from lineforge.sources.files import filesystem, list_files, read_files
 
 # Made-up file contents covering the awkward cases: CRLF, a byte-order mark, NUL and 0xFF bytes.
@@ -86,13 +87,51 @@ def test_upload_replaces_same_paths_and_keeps_others(spark, tree, tmp, make_file
     assert open(target + "/other/keep.txt", "rb").read() == b"keep me"
 
 
-def test_partial_files_of_a_killed_upload_are_not_data(spark, tree, tmp, make_file):
+def files_on_disk(root):
+    return sorted(os.path.join(folder, name)[len(root):] for folder, _, names in os.walk(root) for name in names)
+
+
+def test_stopped_upload_leaves_only_whole_source_files(spark, tree, tmp, make_file):
+    make_file(tree, "/b/notes.lineforge-partial", b"a user's own file")
     target = os.path.join(tmp, "dst")
-    # What a stopped attempt leaves: a half-written temporary file beside its target.
-    make_file(target, f"/b/c/.blob.bin{TEMP_SUFFIX}", b"\x00\x01")
+    # A stopped attempt: it has begun to write a file when its process dies.
+    with incoming_folder(target) as temp_name:
+        with open(temp_name(), "wb") as begun:
+            begun.write(b"\x00\x01")
+        assert not os.path.exists(target)
     upload_files(spark, tree, target)
-    found = sorted(r.path for r in list_files(spark, target).collect())
-    assert found == sorted(FILES)
+    assert files_on_disk(target) == files_on_disk(tree)
+    assert sorted(os.listdir(tmp)) == ["dst", "src"]
+
+
+def test_failed_write_leaves_nothing_behind(spark, tmp):
+    broken = spark.range(3).select(F.concat(F.lit("/f"), "id").alias("path"), F.when(F.col("id") < 2, F.lit(b"x")).otherwise(
+        F.raise_error(F.lit("stopped half-way"))).alias("content"))
+    with pytest.raises(Exception, match="half-way"):
+        write_files(broken, f"{tmp}/out")
+    assert [name for name in os.listdir(tmp) if name != "out"] == []
+
+
+@pytest.mark.parametrize("chunk_bytes", [7, 1024])
+def test_files_pass_through_numbered_chunks(spark, tree, tmp, chunk_bytes, monkeypatch):
+    monkeypatch.setattr("lineforge.sources.files.BYTES_PER_TASK", 5 * chunk_bytes)  # several tasks for one file
+    store_chunks(spark, tree, f"{tmp}/chunks", chunk_bytes)
+    rows = spark.read.parquet(f"{tmp}/chunks").select("path", "chunk", F.octet_length("content").alias("n")).collect()
+    expected = [(p, i, min(chunk_bytes, len(d) - i * chunk_bytes)) for p, d in FILES.items() for i in range(max(-(-len(d) // chunk_bytes), 1))]
+    assert sorted(map(tuple, rows)) == sorted(expected)
+    restore_chunks(spark, f"{tmp}/chunks", f"{tmp}/restored")
+    assert files_on_disk(f"{tmp}/restored") == files_on_disk(tree)
+    for rel, data in FILES.items():
+        with open(f"{tmp}/restored{rel}", "rb") as fh:
+            assert fh.read() == data
+
+
+@pytest.mark.parametrize("chunks", [[0, 2], [0, 1], [1, 2], [0, 1, 1, 2], [0, 1, 2, 2]])
+def test_missing_and_doubled_chunks_write_no_file(spark, tmp, chunks):
+    table = spark.createDataFrame([("/a", i, 3, b"x") for i in chunks], "path string, chunk long, n_chunks long, content binary")
+    with pytest.raises(Exception, match="chunk"):
+        write_chunked_files(table, f"{tmp}/out")
+    assert len(chunks) == 4 or not os.path.exists(f"{tmp}/out/a")
 
 
 def test_roundtrip_reports_every_file_identical(spark, tree, tmp):
@@ -113,25 +152,16 @@ def test_overlapping_attempts_leave_exact_bytes_and_no_temporary_file(tmp):
     from lineforge.sinks.files import _write_rows
 
     batch = pd.DataFrame({"path": ["/a.bin"], "content": [b"x" * 100_000]})
-    first, second = (_write_rows(tmp, False, "run")(iter([batch])) for _ in range(2))
-    tmp_names = {temp_name(f"{tmp}/a.bin", "run") for _ in range(2)}
-    assert len(tmp_names) == 2
-    next(first)
-    next(second)
-    second.close()
-    assert os.listdir(tmp) == ["a.bin"]
-    with open(f"{tmp}/a.bin", "rb") as fh:
+    with incoming_folder(f"{tmp}/out") as temp_name:
+        first, second = (_write_rows(f"{tmp}/out", False, temp_name)(iter([batch])) for _ in range(2))
+        next(first)
+        next(second)
+        second.close()
+    assert os.listdir(tmp) == ["out"] and os.listdir(f"{tmp}/out") == ["a.bin"]
+    with open(f"{tmp}/out/a.bin", "rb") as fh:
         assert fh.read() == b"x" * 100_000
 
 
-def test_leftovers_of_this_run_are_removed_and_others_stay(spark, tmp, make_file):
-    mine, other = f".run1-abc{TEMP_SUFFIX}", f".run2-abc{TEMP_SUFFIX}"
-    for name in (mine, other, "a.bin"):
-        make_file(tmp, f"x/{name}", b"1")
-    remove_leftovers(spark.createDataFrame([("/x/a.bin",)], "path string"), tmp, "run1")
-    assert sorted(os.listdir(f"{tmp}/x")) == sorted([other, "a.bin"])
-
-
 def test_a_deep_chain_of_folders_is_listed_by_several_tasks(spark, tmp, make_file):
     for i in range(12):
         make_file(tmp, f"tree/a/b/c/d/f{i}/x.txt", b"1")
