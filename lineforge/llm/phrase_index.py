@@ -64,12 +64,17 @@ SEGMENT = T.StructType([
 ])
 
 
-def build_index(docs: DataFrame, phrases: Phrases, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def gap_between(windows: list, slop: int) -> int:
+    """Places between two documents, so that no match reaches from one into the next."""
+    return max(map(len, windows), default=0) + 2 * slop
+
+
+def build_index(docs: DataFrame, phrases: Phrases, doc_id: str = "doc_id", text: str = "text", slop: int = 0) -> DataFrame:
     """One row per segment with the positions of the phrases' terms.
 
-    Documents follow each other with a gap longer than any phrase, so no match spans two.
+    Documents follow each other with a gap longer than any phrase with its ``slop``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((phrases.terms, max(map(len, phrases.windows), default=0)))
+    shared = docs.sparkSession.sparkContext.broadcast((phrases.terms, gap_between(phrases.windows, slop)))
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,14 +129,14 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     no words, and items without words match nothing.
     """
     phrases = read_phrases(items, window, item_id, item_text)
-    index = stage(build_index(docs, phrases, doc_id, text), "phrase-index")
+    index = stage(build_index(docs, phrases, doc_id, text, slop), "phrase-index")
     shared = docs.sparkSession.sparkContext.broadcast((phrases.windows, phrases.owners))
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_words", T.LongType()),
                            T.StructField("matches", MATCHES)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, owners = shared.value
-        gap = max(map(len, windows), default=0)
+        gap = gap_between(windows, slop)
         for batch in batches:
             for r in range(batch.num_rows):
                 ids, counts, terms, ends, positions = (batch.column(i)[r].values for i in range(5))
@@ -142,8 +147,8 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
                 for window_terms, items_of in zip(windows, owners, strict=True):
                     starts = segment_matches(lists, window_terms, slop)
                     if starts.size:
-                        docs_of = np.searchsorted(bases, starts, side="right") - 1
-                        for d, start in zip(docs_of.tolist(), (starts - bases[docs_of]).tolist(), strict=True):
+                        docs_of = np.searchsorted(bases, starts + slop, side="right") - 1
+                        for d, start in zip(docs_of.tolist(), np.maximum(starts - bases[docs_of], 0).tolist(), strict=True):
                             found.setdefault(d, []).extend((i, start, len(window_terms)) for i in items_of)
                 matches = [[{"item_id": i, "start": s, "n_words": n} for i, s, n in found.get(d, [])] for d in range(len(ids))]
                 yield pa.RecordBatch.from_arrays(

@@ -129,7 +129,9 @@ class ArchiveReader(DataSourceReader):
             system.get_file_info(path)]
         return [ArchiveFile(i.path) for i in infos if i.type == fs.FileType.File and i.size and i.base_name[0] not in "._"]
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # what Spark passes if there are no files
+            return
         system, _ = filesystem(self.path)
         with system.open_input_file(partition.value) as raw:
             file = io.BufferedReader(raw, 1 << 18)

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline over small made-up documents with missing and repeated ids."""
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 from samples import prose
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -39,6 +40,17 @@ def test_shared_passages_go_and_texts_stay_valid(spark):
     assert cut[2].text == prose(44, 30) and cut[None].text == prose(45, 90)
 
 
+def test_replacement_characters_and_other_columns_stay(spark):
+    shared = prose(51, 70)
+    rows = [(i, f"{prose(52 + i, 30)} \ufffd {shared} \ufffdé") for i in range(2)]
+    docs = table(spark, rows).withColumn("kept_bytes", F.lit("mine")).withColumn("removed_spans", F.lit(3))
+    for row in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect():
+        assert row.text.startswith(prose(52 + row.doc_id, 30)) and shared not in row.text
+        assert (row.kept_bytes, row.removed_spans) == ("mine", 3)
+    once = table(spark, [(i, prose(54, 60) + "\ufffd" * (i + 1) + prose(56 + i, 30) + "\ufffd") for i in range(2)])
+    assert all(row.text.endswith(prose(56 + row.doc_id, 30) + "\ufffd") for row in corpus_pipeline.cut_repeated_passages(spark, once, "").collect())
+
+
 def test_passages_are_measured_in_words(spark):
     # Made-up passages: 51 short words, 50 short words, and 40 long ones.
     short, fewer = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))

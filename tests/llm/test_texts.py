@@ -117,3 +117,11 @@ def test_licences_inside_longer_texts(spark):
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     best = {r.doc_id: (r.licences[0].licence, r.licences[0].score) if r.licences else None for r in found}
     assert best == {1: ("MIT", 1), 2: ("GPL-3.0", 1), 3: ("all rights reserved", 1), 4: ("MIT", 1), 5: ("GPL-3.0", 1), 6: None, 7: None}
+
+
+def test_loose_phrases_stay_inside_their_document(spark):
+    rows = [(1, "x y alpha"), (2, "beta z"), (3, "alpha so beta"), (4, "one two alpha one beta")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([("i", "alpha beta")], "item_id string, text string")
+    found = {r.doc_id: len(r.matches) for r in phrase_index.find_phrases(docs, items, slop=2).collect()}
+    assert found == {1: 0, 2: 0, 3: 1, 4: 1}
