@@ -49,12 +49,19 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return kept.select(docs.columns)
 
 
+def whole_characters(data: Column) -> Column:
+    """Bytes as text, without the bytes of characters that were cut in two."""
+    whole = r"[\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
+    return F.encode(F.regexp_replace(F.decode(data, "ISO-8859-1"), f"({whole})|[\\x80-\\xFF]", "$1"), "ISO-8859-1").cast("string")
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages they share; a character cut in two goes as a whole."""
-    cut = repeats.remove_repeats(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
-    left = F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "�", "")
-    text = F.when(F.size("removed_spans") > 0, left).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("__row"), "doc_id", "text")
+    cut = repeats.remove_repeats(rows, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    text = F.when(F.size("removed_spans") > 0, whole_characters(F.col("kept_bytes"))).otherwise(F.col("text"))
+    return cut.select(F.col("__row").withField("text", text).alias("__row")).select("__row.*").withColumn(
+        "n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
