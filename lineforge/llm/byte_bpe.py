@@ -27,7 +27,7 @@ from lineforge.llm.staging import row_chunks
 # How texts are cut before merging; merges never cross these pieces.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def byte_characters() -> list[str]:
@@ -80,10 +80,12 @@ class Encoder:
 
     A space between two characters that are not white space always begins a new piece, so
     texts are cut there and each distinct word is encoded once.  Texts in which a space
-    meets other white space are encoded whole.
+    meets other white space are encoded whole and not remembered.
     """
 
-    MOST_WORDS = 1_000_000
+    # Bytes that remembered words may take, and what an entry takes besides its characters.
+    MOST_BYTES = 64 << 20
+    ENTRY_BYTES = 250
 
     def __init__(self, definition: str):
         import re
@@ -92,6 +94,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.size = 0
         self.mixed_space = re.compile(r" \s|\s ")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -103,19 +106,39 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = []
-        for text in texts:
-            if self.mixed_space.search(text):
-                words.append([text])
-            else:
+        whole = [i for i, text in enumerate(texts) if self.mixed_space.search(text)]
+        out = dict(zip(whole, self._encode([texts[i] for i in whole]), strict=True))
+        for i, text in enumerate(texts):
+            if i not in out:
                 first, *rest = text.split(" ")
-                words.append(([first] if first else []) + [" " + word for word in rest])
-        new = list({word for one in words for word in one if word not in self.known})
-        if len(self.known) + len(new) > self.MOST_WORDS:
-            self.known = {}
-            new = list({word for one in words for word in one})
-        self.known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, one)) for one in words]
+                words = ([first] if first else []) + [" " + word for word in rest]
+                if self.size > self.MOST_BYTES:
+                    self.known, self.size = {}, 0
+                new = list({word for word in words if word not in self.known})
+                self.known.update(zip(new, self._encode(new), strict=True))
+                self.size += sum(map(len, new)) + len(new) * self.ENTRY_BYTES
+                out[i] = b"".join(map(self.known.__getitem__, words))
+        return [out[i] for i in range(len(texts))]
+
+
+class Decoder:
+    """Turns ids back into the bytes they spell."""
+
+    def __init__(self, spelled: list[str]):
+        byte_of = {letter: byte for byte, letter in enumerate(byte_characters())}
+        self.tokens = [bytes(byte_of[c] for c in token) for token in spelled]
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join([self.tokens[i] for i in ids.tolist()])
+
+
+def spelled_tokens(ranks: dict[bytes, int]) -> list[str]:
+    """Every token over the printable alphabet, at the place of its rank."""
+    letters = byte_characters()
+    spelled = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        spelled[rank] = "".join(letters[b] for b in token)
+    return spelled
 
 
 def id_array(ids: list[bytes]) -> pa.Array:
@@ -125,25 +148,29 @@ def id_array(ids: list[bytes]) -> pa.Array:
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
-           offsets: bool = False) -> DataFrame:
-    """Token ids of every text: the ``keep`` columns, ``ids`` and, on request, ``offsets``.
+           offsets: bool = False, packed: bool = False, decoded: bool = False) -> DataFrame:
+    """Token ids of every text: the ``keep`` columns, ``ids`` and, on request, further columns.
 
-    ``offsets`` holds the byte of the UTF-8 text at which each token begins.
+    ``offsets`` holds the byte of the UTF-8 text at which each token begins, ``packed_ids`` the
+    ids as bytes (see :func:`with_packed_ids`) and ``decoded`` the bytes that the ids spell.
+    All come from one pass, so a task needs one Python process.
     """
     ranks = read_ranks(ranks_path)
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json(ranks))
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(tokenizer_json(ranks))
+    spelled = context.broadcast(json.dumps(spelled_tokens(ranks))) if decoded else None
     lengths = np.zeros(max(ranks.values()) + 1, np.int32)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
     source = docs.select(*keep, docs[text].alias("__text"))
-    added = [T.StructField("ids", T.ArrayType(T.IntegerType(), False))]
-    if offsets:
-        added.append(T.StructField("offsets", T.ArrayType(T.IntegerType(), False)))
-    schema = T.StructType([source.schema[name] for name in keep] + added)
+    id_list = T.ArrayType(T.IntegerType(), False)
+    asked = [("ids", id_list, True), ("offsets", id_list, offsets), ("packed_ids", T.BinaryType(), packed), ("decoded", T.BinaryType(), decoded)]
+    schema = T.StructType([*(source.schema[name] for name in keep), *(T.StructField(name, kind) for name, kind, wanted in asked if wanted)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Encoder(definition.value)
+        decoder = Decoder(json.loads(spelled.value)) if decoded else None
         for batch in row_chunks(batches, "__text", CHUNK_BYTES):
             ids = encoder.encode([value or "" for value in batch.column("__text").to_pylist()])
             columns = [batch.column(name) for name in keep] + [id_array(ids)]
@@ -151,33 +178,26 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", keep: tuple[str
                 starts = [np.concatenate([[0], np.cumsum(lengths[np.frombuffer(one, "<u4")])[:-1]]).astype("<i4").tobytes()
                           if one else b"" for one in ids]
                 columns.append(id_array(starts))
-            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema])
+            if packed:
+                columns.append(pa.array(ids, pa.binary()))
+            if decoded:
+                columns.append(pa.array([decoder.decode(np.frombuffer(one, "<u4")) for one in ids], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return source.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
     """``encoded`` with a ``decoded`` column: the bytes that its token ids spell."""
-    ranks = read_ranks(ranks_path)
-    letters = byte_characters()
-    spelled = [""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        spelled[rank] = "".join(letters[b] for b in token)
-    table = encoded.sparkSession.sparkContext.broadcast(json.dumps(spelled))
+    spelled = encoded.sparkSession.sparkContext.broadcast(json.dumps(spelled_tokens(read_ranks(ranks_path))))
     kept = [f for f in encoded.schema if f.name != "decoded"]
     schema = T.StructType([*kept, T.StructField("decoded", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        byte_of = {letter: byte for byte, letter in enumerate(byte_characters())}
-        tokens = [bytes(byte_of[c] for c in token) for token in json.loads(table.value)]
+        decoder = Decoder(json.loads(spelled.value))
         for batch in batches:
-            column = batch.column(ids)
-            flat = column.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-            texts = [b"".join([tokens[i] for i in flat[start:end].tolist()])
-                     for start, end in zip([0, *ends], ends, strict=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(texts, pa.binary())],
-                                             names=[f.name for f in schema])
+            texts = [decoder.decode(np.frombuffer(one, "<u4")) for one in packed_ids(batch.column(ids))]
+            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(texts, pa.binary())], names=schema.names)
 
     return encoded.mapInArrow(run, schema)
 

@@ -26,9 +26,8 @@ def ranks_path() -> str:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of ids and of decoded bytes."""
-    encoded = byte_bpe.encode(read(spark, data_dir, "documents"), ranks_path())
-    both = byte_bpe.with_packed_ids(byte_bpe.decode(encoded, ranks_path()))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    encoded = byte_bpe.encode(read(spark, data_dir, "documents"), ranks_path(), packed=True, decoded=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
