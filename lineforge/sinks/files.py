@@ -104,7 +104,7 @@ def _copy_rows(target_root: str, temp_name: Callable[[], str]):
                     made.add(folder)
                 tmp = temp_name()
                 digest, size = hashlib.md5(), 0
-                with src_fs.open_input_stream(src_path) as reader, dst_fs.open_output_stream(tmp) as writer:
+                with src_fs.open_input_stream(src_path, compression=None) as reader, dst_fs.open_output_stream(tmp) as writer:
                     while True:
                         chunk = reader.read(COPY_CHUNK)
                         if not chunk:

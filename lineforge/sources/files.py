@@ -13,7 +13,8 @@ those files, so this module completes it, still as Spark jobs:
 
 Storage access goes through ``pyarrow.fs``, which covers local and mounted
 paths, HDFS (with libhdfs) and object stores.  Paths in the output are relative
-to the root, start with ``/`` and carry no URL escapes.
+to the root, start with ``/`` and carry no URL escapes.  Arrow would decompress files
+named ``.gz`` and the like as it reads them, so streams are opened with ``compression=None``.
 """
 
 from __future__ import annotations
@@ -124,7 +125,7 @@ def _read_contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.itertuples(index=False):
             fs, fs_path = filesystem(row.location)
-            with fs.open_input_stream(fs_path) as stream:
+            with fs.open_input_stream(fs_path, compression=None) as stream:
                 data = stream.readall()
             out.append((row.path, row.modified, len(data), data))
             size += len(data)
@@ -147,7 +148,7 @@ def _digest_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in batch.itertuples(index=False):
             fs, fs_path = filesystem(row.location)
             md5, sha, size = hashlib.md5(), hashlib.sha256(), 0
-            with fs.open_input_stream(fs_path) as stream:
+            with fs.open_input_stream(fs_path, compression=None) as stream:
                 while True:
                     chunk = stream.read(DIGEST_CHUNK)
                     if not chunk:

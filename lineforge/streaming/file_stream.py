@@ -123,7 +123,7 @@ class _LandedFilesReader(DataSourceStreamReader):
             info = fs.get_file_info(root + rel)
             if info.type != pafs.FileType.File:
                 raise FileNotFoundError(f"{root + rel} was discovered but is gone; the stream stops so that no file is lost unseen")
-            with fs.open_input_stream(root + rel) as stream:
+            with fs.open_input_stream(root + rel, compression=None) as stream:
                 data = stream.readall()
             modified = datetime.datetime.fromtimestamp(info.mtime_ns // 1000 / 1e6, tz=datetime.timezone.utc)
             yield (rel, modified, len(data), bytes(data))

@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 import os
 
@@ -24,6 +25,9 @@ FILES = {
     "/_staging/inner.txt": b"inside a folder Spark would skip",
     "/.cache/x.bin": b"\x01",
     "/part=1/looks-partitioned.txt": b"k=v folder",
+    "/packed/lines.txt.gz": gzip.compress(b"1\t2\n", mtime=0),
+    "/packed/_hidden.gz": gzip.compress(b"3\t4\n", mtime=0),
+    "/packed/not-really.bz2": b"plain text under a compressed file's name",
 }
 
 
