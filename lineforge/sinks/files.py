@@ -118,19 +118,26 @@ def _copy_rows(target_root: str, temp_name: Callable[[], str]):
     return run
 
 
+def copy_listed(listing: DataFrame, target_root: str) -> DataFrame:
+    """Copy the file at each row's ``location`` to ``target_root + path``; returns ``(path, n_bytes, md5)``.
+
+    ``listing`` also has each file's ``length``.  Bytes stream from source to target in chunks;
+    file contents never become rows.  The result is checkpointed so the copy runs exactly once, here.
+    """
+    spread = spread_by_size(listing.sparkSession, listing)
+    with incoming_folder(target_root) as temp_name:
+        return spread.mapInPandas(_copy_rows(target_root, temp_name), RESULT_SCHEMA).checkpoint(eager=True)
+
+
 def copy_files(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
     """Copy every file under ``source_root`` to the same relative path under ``target_root``.
 
-    Bytes stream from source to target in chunks; file contents never become rows.
-    Returns ``(path, n_bytes, md5)`` of the copied bytes, checkpointed so the copy
-    runs exactly once, here.
+    Returns ``(path, n_bytes, md5)`` of the copied bytes, see :func:`copy_listed`.
     """
     from lineforge.sources.paths import check_disjoint
 
     check_disjoint(spark, source_root, target_root)
-    listing = spread_by_size(spark, list_files(spark, source_root))
-    with incoming_folder(target_root) as temp_name:
-        return listing.mapInPandas(_copy_rows(target_root, temp_name), RESULT_SCHEMA).checkpoint(eager=True)
+    return copy_listed(list_files(spark, source_root), target_root)
 
 
 def _write_chunks(root: str, temp_name: Callable[[], str]):
