@@ -1,16 +1,17 @@
-"""Removal of word sequences that occurred earlier, by relative Lempel-Ziv parsing.
+"""Removal of word sequences that occurred earlier, by the hashes of their windows.
 
-A document is parsed against everything before it: earlier documents, by id, and its own
-earlier words.  The parse covers it greedily with factors, stretches that continue one
-earlier place; those of at least ``window`` words are duplicates.  A duplicate may also lie
-across the border of two factors, so every window that meets a border is looked up as well.
+A document is compared with everything before it: earlier documents, by id, and its own
+earlier words.  Every window of words is looked up among the earlier ones, and neighbouring
+hits that continue one earlier place are merged into a factor.  The factors of at least
+``window`` words that a relative Lempel-Ziv parse would find are among them, and so are the
+duplicates that lie across the border of two such factors.
 
-The reference is dealt out in blocks.  Each window of words picks an anchor, the short
-sequence inside it with the smallest hash, and equal windows pick equal anchors, so a
-block holds the windows around one anchor in the order of the corpus, and a document needs
-only the blocks of its own anchors.  A task streams through its blocks and keeps, of each
-block, the different windows only.  An anchor with very many windows, such as a common phrase
-in changing surroundings, has no block of its own: its windows are dealt out one by one.
+The corpus is dealt out in blocks.  Each window picks an anchor, the short sequence inside it
+with the smallest hash, and equal windows pick equal anchors, so a block holds the windows
+around one anchor in the order of the corpus, and a document needs only the blocks of its own
+anchors.  A task streams through its blocks and keeps, of each block, the different windows
+only.  An anchor with very many windows, such as a common phrase in changing surroundings,
+has no block of its own: its windows are dealt out one by one.
 
 Words are runs of characters other than the six ASCII white-space characters.  Null texts
 have none.  Rows equal in id and text stand at the same place: neither is earlier.
@@ -37,6 +38,9 @@ ANCHOR_WORDS = 6
 TAG_BYTES = 8  # a window's hash, compared inside a block beside that of its anchor
 # An anchor with more windows is crowded.  They are counted in the first part of every stretch of text.
 CROWDED_WINDOWS = 1 << 18
+# Every task knows the crowded anchors, so only this many (8 MB) are dealt out, the most crowded first.
+# Any other anchor then has less than a millionth of all windows, and a block of its own.
+MOST_CROWDED = 1 << 20
 SAMPLE_BYTES, SAMPLE_SHARE = 1 << 16, 16
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null id inside tasks, and sorts first as null does
@@ -63,7 +67,7 @@ def window_anchors(hashes: StretchHashes, words: list[bytes], window: int) -> tu
 
 
 def crowded_anchors(docs: DataFrame, window: int) -> np.ndarray:
-    """Anchors with too many windows for one block, estimated from a sample; few, as each takes a large share of text."""
+    """Anchors with too many windows for one block, estimated from a sample: ``MOST_CROWDED`` at most."""
     stretch = SAMPLE_BYTES * SAMPLE_SHARE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +88,8 @@ def crowded_anchors(docs: DataFrame, window: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(n)], names=["anchor", "n"])
 
     found = docs.select("text").mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    return np.array([r.anchor for r in found.where(F.col("n") * SAMPLE_SHARE > CROWDED_WINDOWS).select("anchor").collect()], np.int64)
+    crowded = found.where(F.col("n") * SAMPLE_SHARE > CROWDED_WINDOWS).orderBy(F.desc("n"), "anchor").limit(MOST_CROWDED)
+    return crowded.select("anchor").toPandas()["anchor"].to_numpy(np.int64)
 
 
 def anchored_windows(docs: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
