@@ -35,6 +35,18 @@ def test_pair_ingest_is_exactly_once_across_restarts(spark, tmp, make_file):
     assert bad == [("a.tsv", 4, "bad"), ("b.tsv", 5, "")]
 
 
+def test_small_files_share_a_batch_up_to_its_bytes(spark, tmp, make_file):
+    watch, target, ckpt = (os.path.join(tmp, n) for n in ("watch", "table", "ckpt"))
+    for i in range(12):
+        make_file(watch, f"{i:02d}.tsv", b"1\t2\nbad\n")  # 8 bytes
+    start_pair_ingest(spark, watch, target, ckpt, bytes_per_batch=48).awaitTermination()
+    assert len(os.listdir(os.path.join(target, "pairs"))) == 2
+    make_file(watch, "large.tsv", b"3\t4\n" * 20)
+    start_pair_ingest(spark, watch, target, ckpt, bytes_per_batch=48).awaitTermination()
+    assert sorted(r.k for r in read_ingested_pairs(spark, target).collect()) == [1] * 12 + [3] * 20
+    assert read_quarantine(spark, target).count() == 12
+
+
 def test_greeting_stream_answers_each_call_once(spark, tmp):
     calls = spark.createDataFrame(
         [(1, "Ana"), (2, None), (3, " x\t"), (1, "Ana")], "call_id bigint, name string"
