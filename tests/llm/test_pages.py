@@ -70,6 +70,15 @@ def test_copies_and_task_edges_lose_template_lines(spark):
     assert texts == {i: "copied story" if i < 3 else f"story {i}" for i in range(12)}
 
 
+def test_marked_articles_are_compared_and_keep_shared_sentences(spark):
+    # Made-up pages: long template text outside short articles that share a sentence, and a teaser beside a story.
+    terms = f"<div>{'Terms of use of this site. ' * 20}</div>"
+    rows = [(i, f"http://h/a/{i}", f"{terms}<article><p>story {i}</p><p>A shared sentence.</p></article>") for i in range(6)]
+    rows += [(i, f"http://i/a/{i}", f"{terms}<p>{f'long story {i} ' * 9}</p><article>Next: {i}</article>") for i in range(6, 9)]
+    texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"story {i} A shared sentence." if i < 6 else f"{f'long story {i} ' * 9}Next: {i}" for i in range(9)}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert len(shared_lines(list("abcbdab"), list("bdcaba"))) == 4
     assert shared_lines([], ["a"]) == set()
