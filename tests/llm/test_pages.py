@@ -5,8 +5,9 @@ import hashlib
 
 import pytest
 
+from lineforge.llm import warc
 from lineforge.llm.html_text import extract_text, page_lines, shared_lines
-from lineforge.llm.warc import read_archive, write_archive
+from lineforge.llm.warc import read_archive, with_first_copies, write_archive
 
 # Made-up pages: copies, null parts, a url with a line end, a record start inside a page.
 PAGES = [(3, "http://a/x", "<p>one"), (1, "http://a/\r\ny", "<p>one"), (2, None, None), (5, "http://a/z", ""), (4, "u", "é\r\n\r\nWARC/1.1\r\n")]
@@ -27,6 +28,24 @@ def test_archive_round_trip_and_pushed_conditions(spark, tmp_path):
     assert {r.refers_to for r in revisits.collect()} == {"<urn:page:1>", "<urn:page:2>"}
 
 
+@pytest.mark.parametrize("broadcast_bytes, slots", [("10m", 1 << 20), ("-1", 1 << 20), ("-1", 1), ("-1", 5)])
+def test_only_pages_with_copies_are_shuffled(spark, monkeypatch, broadcast_bytes, slots):
+    # Made-up pages: some single, some with one copy, some with many, and one that repeats with its id.
+    rows = [(i, f"http://a/{i}", f"<p>page {i if i % 3 else i % 12}") for i in range(60)] + [(1, "http://a/1", "<p>page 1")]
+    monkeypatch.setattr(warc, "COPY_SLOTS", slots)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        found = with_first_copies(spark.createDataFrame(rows, "page_id long, url string, html string"))
+        singles, copied = found._jdf.queryExecution().executedPlan().toString().split("LeftAnti")[-1].split("BroadcastExchange", 1)
+        got = sorted((r.page_id, r.url, r.html, r.first_id) for r in found.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in singles
+    assert ("hashpartitioning(digest" in copied) == (broadcast_bytes == "-1")
+    first = {html: min(i for i, _, h in rows if h == html) for _, _, html in rows}
+    assert got == sorted((i, url, html, None if first[html] == i else first[html]) for i, url, html in rows)
+
+
 def test_article_text_and_template_lines(spark):
     rows = [
         (1, "http://h/a/1", "<nav>menu</nav><article><h1>T</h1><p>a <b>b</b>old<br>c&amp;d</article><footer>f</footer>"),
