@@ -1,4 +1,4 @@
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from lineforge.operators.sorting import partition_sort, sort_by_key
@@ -27,7 +27,7 @@ def test_each_key_lands_in_one_bucket(spark, data):
 
 
 def java_like_long(text: str):
-    """Brute-force model of a strict 64-bit decimal parser (BMP decimal digits count by value)."""
+    """Brute-force model of a strict 64-bit decimal parser (any Unicode decimal digit counts by value)."""
     import unicodedata
 
     if not text:
@@ -37,7 +37,7 @@ def java_like_long(text: str):
         return None
     digits = []
     for ch in body:
-        if ord(ch) > 0xFFFF or unicodedata.category(ch) != "Nd":
+        if unicodedata.category(ch) != "Nd":
             return None
         digits.append(str(unicodedata.decimal(ch)))
     value = int("".join(digits)) * (-1 if sign == "-" else 1)
@@ -65,6 +65,7 @@ line_text = st.one_of(
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(line_text, min_size=1, max_size=40))
+@example(["0\t𝟙"])
 def test_pair_parsing_matches_brute_force_model(spark, lines):
     from lineforge.operators.pairs import split_pairs
 
